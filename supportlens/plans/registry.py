@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from supportlens.plans import enrichment_jobs as ej
+from supportlens.plans import enrichment_queries as eq
 from supportlens.plans import report_queries as rq
 from supportlens.plans import ticket_queries as tq
 
@@ -35,4 +37,18 @@ QUERIES = {
     "speed_ranking": rq.speed_ranking,
     "feature_requests": rq.feature_requests,
     "company_meeting_coverage": rq.company_meeting_coverage,
+    "pending_tickets": eq.pending_tickets,
+    "limit_pending": eq.limit_pending,
+    "enrichment_backlog": eq.enrichment_backlog,
+    "catalogue_block": eq.catalogue_block,
+    "ticket_prompts": eq.ticket_prompts,
+    "classify_tickets": eq.classify_tickets,
+    "parse_ticket_replies": eq.parse_ticket_replies,
+    "reply_outcomes": eq.reply_outcomes,
+    "assemble_enriched": eq.assemble_enriched,
+    "upsert_results": eq.upsert_results,
+    "failed_labels": eq.failed_labels,
+    "model_error_rates": eq.model_error_rates,
+    "ticket_enrichment": ej.ticket_enrichment,
+    "enrichment_until_done": ej.enrichment_until_done,
 }
