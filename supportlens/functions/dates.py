@@ -74,3 +74,8 @@ def english_date(d, with_year: bool = True) -> Column:
     if with_year:
         parts += [F.lit(" "), F.lpad(F.year(d).cast("string"), 4, "0")]
     return F.when(d.isNotNull(), F.concat(*parts))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal of a naive ``datetime``, whatever the session or machine zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from supportlens.plans import enrichment_jobs as ej
 from supportlens.plans import enrichment_queries as eq
+from supportlens.plans import meeting_jobs as mj
+from supportlens.plans import meeting_queries as mq
 from supportlens.plans import report_queries as rq
 from supportlens.plans import ticket_queries as tq
 
@@ -51,4 +53,33 @@ QUERIES = {
     "model_error_rates": eq.model_error_rates,
     "ticket_enrichment": ej.ticket_enrichment,
     "enrichment_until_done": ej.enrichment_until_done,
+    "meeting_doc_scan": mq.meeting_doc_scan,
+    "recent_docs": mq.recent_docs,
+    "find_doc": mq.find_doc,
+    "new_meeting_docs": mq.new_meeting_docs,
+    "meeting_time": mq.meeting_time,
+    "current_calendar_events": mq.current_calendar_events,
+    "calendar_candidates": mq.calendar_candidates,
+    "best_calendar_event": mq.best_calendar_event,
+    "meeting_attendees": mq.meeting_attendees,
+    "contact_email_index": mq.contact_email_index,
+    "match_contacts": mq.match_contacts,
+    "duplicate_contacts": mq.duplicate_contacts,
+    "meeting_participants": mq.meeting_participants,
+    "follow_up_prompts": mq.follow_up_prompts,
+    "draft_follow_ups": mq.draft_follow_ups,
+    "parse_follow_up_replies": mq.parse_follow_up_replies,
+    "meeting_records": mq.meeting_records,
+    "call_outbox": mq.call_outbox,
+    "call_associations": mq.call_associations,
+    "draft_outbox": mq.draft_outbox,
+    "append_meeting_log": mq.append_meeting_log,
+    "meeting_log_scan": mq.meeting_log_scan,
+    "meeting_log_view": mq.meeting_log_view,
+    "duplicate_follow_ups": mq.duplicate_follow_ups,
+    "meeting_counts": mq.meeting_counts,
+    "meeting_follow_up": mj.meeting_follow_up,
+    "meeting_refresh": mj.meeting_refresh,
+    "follow_up_latest_doc": mj.follow_up_latest_doc,
+    "follow_up_named_doc": mj.follow_up_named_doc,
 }

@@ -1,0 +1,9 @@
+-- Final draft reply per unlogged document.
+WITH
+d AS (SELECT doc_id, name, modified_time, COALESCE(text, '') AS text FROM meeting_docs WHERE mime_type = 'application/x-meeting-notes'),
+ud AS (SELECT * FROM d WHERE name NOT IN (SELECT source_doc FROM meeting_log WHERE source_doc IS NOT NULL)),
+dr AS (SELECT DISTINCT reply_id, doc_id, attempt, requested_at, reply, error, regexp_replace(regexp_replace(regexp_replace(regexp_replace(reply, '\A[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), '\A```(?:json)?\n?', ''), '\n?```\z', ''), '\A[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g') AS cl FROM draft_replies),
+dj AS (SELECT *, (COALESCE(json_valid(cl), false) AND COALESCE(TRY(json_type(cl)) = 'OBJECT', false)) AS is_obj FROM dr),
+dfc AS (SELECT doc_id, max(attempt) AS attempts, arg_max(reply_id, (attempt, requested_at, reply_id)) AS fid FROM dr GROUP BY doc_id),
+drafts AS (SELECT d.doc_id, CAST(COALESCE(dfc.attempts, 0) AS INTEGER) AS attempts, CASE WHEN dj.is_obj THEN TRY(json_extract_string(dj.cl, '$.subject')) END AS subject, CASE WHEN dj.is_obj THEN TRY(json_extract_string(dj.cl, '$.body')) END AS body, COALESCE(dj.reply IS NOT NULL AND dj.is_obj, false) AS ok FROM d LEFT JOIN dfc USING (doc_id) LEFT JOIN dj ON dj.reply_id = dfc.fid)
+SELECT drafts.* FROM drafts JOIN ud USING (doc_id)
