@@ -113,3 +113,15 @@ def failed_labels(spark: SparkSession, root: str) -> DataFrame:
 def model_error_rates(spark: SparkSession, root: str) -> DataFrame:
     """Daily calls, tickets and API errors of the model stage."""
     return en.model_error_rates(_replies(spark, root))
+
+
+def write_enriched(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the labelled tickets as a CSV folder and return what reads back from it."""
+    from supportlens.session import scratch_folder
+    from supportlens.sources.enriched_csv import read_enriched_csv, write_enriched_csv
+    table = scan(spark, root).join(labels(spark, root), "ticket_id")
+    cols = en.schemas.TICKET_COLUMNS + [c for c in table.columns if c not in en.schemas.TICKET_COLUMNS]
+    table = table.select(*cols)
+    folder = folder or scratch_folder(spark, "enriched-csv")
+    write_enriched_csv(table, folder)
+    return read_enriched_csv(spark, folder, cols)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from supportlens.plans import enrichment_jobs as ej
 from supportlens.plans import enrichment_queries as eq
+from supportlens.plans import dashboard as db
 from supportlens.plans import meeting_jobs as mj
 from supportlens.plans import meeting_queries as mq
 from supportlens.plans import report_queries as rq
 from supportlens.plans import ticket_queries as tq
+from supportlens.streaming import incremental_enrichment as ie
+from supportlens.streaming import incremental_meetings as im
+from supportlens.streaming import reply_merge_stream as rms
+from supportlens.streaming import weekly_kpis_stream as wks
 
 QUERIES = {
     "ticket_scan": tq.ticket_scan,
@@ -82,4 +87,10 @@ QUERIES = {
     "meeting_refresh": mj.meeting_refresh,
     "follow_up_latest_doc": mj.follow_up_latest_doc,
     "follow_up_named_doc": mj.follow_up_named_doc,
+    "write_enriched": eq.write_enriched,
+    "support_dashboard": db.support_dashboard,
+    "weekly_kpis_stream": wks.weekly_kpis_stream,
+    "reply_merge_stream": rms.reply_merge_stream,
+    "incremental_enrichment": ie.incremental_enrichment,
+    "incremental_meetings": im.incremental_meetings,
 }
