@@ -79,3 +79,11 @@ def english_date(d, with_year: bool = True) -> Column:
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal of a naive ``datetime``, whatever the session or machine zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def with_created_ts(df, src: str = "created", out: str = "created_ts"):
+    """Add ``out`` = :func:`created_ts_expr` of ``src``, stripping the text only once."""
+    staged = df.withColumn("_created_s", py_strip(F.col(src)))
+    s = F.col("_created_s")
+    parsed = F.coalesce(_timestamp(s, _DAY_FIRST, 3, 2, 1, 4, 5, 6), _timestamp(s, _YEAR_FIRST, 1, 2, 3, 4, 5, 6))
+    return staged.withColumn(out, parsed).drop("_created_s")

@@ -30,3 +30,20 @@ def ttc_seconds_expr(c) -> Column:
     two = F.try_add(F.try_multiply(m2, F.lit(60)), s2)
     total = F.when(n == 3, three).when(n == 2, two)
     return F.when(total > 0, total).cast("long")
+
+
+def with_ttc_seconds(df, src: str = "ttc", out: str = "ttc_seconds"):
+    """Add ``out`` = :func:`ttc_seconds_expr` of ``src`` in staged projections.
+
+    The text is stripped and split once, and each part is checked once, instead
+    of re-evaluating them inside every branch of one large expression.
+    """
+    staged = df.withColumn("_ttc_parts", F.split(py_strip(F.col(src)), ":", -1))
+    staged = staged.withColumn("_ttc_n", F.size("_ttc_parts")).withColumn("_ttc_p0", _part(F.col("_ttc_parts"), 0)).withColumn(
+        "_ttc_p1", _part(F.col("_ttc_parts"), 1)).withColumn("_ttc_p2", _part(F.col("_ttc_parts"), 2))
+    n, p0, p1, p2 = F.col("_ttc_n"), F.col("_ttc_p0"), F.col("_ttc_p1"), F.col("_ttc_p2")
+    three = F.try_add(F.try_add(F.try_multiply(p0, F.lit(3600)), F.try_multiply(p1, F.lit(60))), p2)
+    two = F.try_add(F.try_multiply(p0, F.lit(60)), p1)
+    staged = staged.withColumn("_ttc_total", F.when(n == 3, three).when(n == 2, two))
+    return staged.withColumn(out, F.when(F.col("_ttc_total") > 0, F.col("_ttc_total")).cast("long")).drop(
+        "_ttc_parts", "_ttc_n", "_ttc_p0", "_ttc_p1", "_ttc_p2", "_ttc_total")

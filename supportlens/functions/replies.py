@@ -25,16 +25,29 @@ def reply_json(cleaned) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _col(cleaned), F.lit("]")))
 
 
-def reply_is_object(v) -> Column:
-    """True when the wrapped reply holds exactly one JSON object."""
+def reply_is_object(v, cleaned) -> Column:
+    """True when the wrapped reply holds exactly one JSON value and the text opens with ``{``.
+
+    A single JSON value whose text starts with a brace is an object.
+    """
     v = _col(v)
     return F.coalesce(
-        (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1)
-        & F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT"),
+        _col(cleaned).startswith("{") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1),
         F.lit(False),
     )
 
 
+def with_parsed_reply(df, reply_col: str = "reply"):
+    """Add ``_cleaned``, ``_json`` and ``_is_object`` in staged projections.
+
+    The reply is cleaned and parsed once per row; later field reads use the
+    parsed value instead of parsing again.
+    """
+    staged = df.withColumn("_cleaned", clean_reply(reply_col))
+    staged = staged.withColumn("_json", reply_json("_cleaned"))
+    return staged.withColumn("_is_object", reply_is_object("_json", "_cleaned"))
+
+
 def reply_field(v, name: str) -> Column:
     """A top-level field of the reply object as text (JSON strings unquoted, null when missing)."""
     return F.try_variant_get(_col(v), f"$[0].{name}", "string")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlens import schemas
-from supportlens.functions import clean_reply, digits_order, is_blank, parse_error_reason, reply_field, reply_is_object, reply_json
+from supportlens.functions import digits_order, is_blank, parse_error_reason, reply_field, with_parsed_reply
 from supportlens.operators.positions import small_position, with_position
 from supportlens.operators.reports import SPEED_AVERAGE, SPEED_FAST
 
@@ -111,12 +111,11 @@ def ticket_prompts(to_label: DataFrame, block: DataFrame) -> DataFrame:
     return to_label.crossJoin(F.broadcast(block.select("catalogue_text"))).select("ticket_id", prompt.alias("prompt"))
 
 
-def _parsed(reply: Column) -> dict[str, Column]:
-    cleaned = clean_reply(reply)
-    v = reply_json(cleaned)
-    is_obj = reply_is_object(v)
-    out = {"_ok": is_obj}
-    reason = parse_error_reason(cleaned)
+def _label_columns() -> dict[str, Column]:
+    """The seven label fields read from a row staged by :func:`with_parsed_reply`."""
+    is_obj, v = F.col("_is_object"), F.col("_json")
+    reason = parse_error_reason("_cleaned")
+    out = {}
     for f in schemas.LABEL_FIELDS:
         if f.endswith("_reason"):
             out[f] = F.when(is_obj, reply_field(v, f)).otherwise(reason)
@@ -127,9 +126,9 @@ def _parsed(reply: Column) -> dict[str, Column]:
 
 def parse_ticket_replies(replies: DataFrame) -> DataFrame:
     """Each recorded reply read into the seven label fields, or marked as a parse error."""
-    rows = replies.dropDuplicates(["reply_id"]).where(F.col("reply").isNotNull())
-    p = _parsed(F.col("reply"))
-    return rows.select("reply_id", "ticket_id", "attempt", *[p[f].alias(f) for f in schemas.LABEL_FIELDS], (~p["_ok"]).alias("parse_error"))
+    rows = with_parsed_reply(replies.dropDuplicates(["reply_id"]).where(F.col("reply").isNotNull()))
+    p = _label_columns()
+    return rows.select("reply_id", "ticket_id", "attempt", *[p[f].alias(f) for f in schemas.LABEL_FIELDS], (~F.col("_is_object")).alias("parse_error"))
 
 
 def final_calls(replies: DataFrame, key: str = "ticket_id") -> DataFrame:
@@ -149,12 +148,13 @@ def final_calls(replies: DataFrame, key: str = "ticket_id") -> DataFrame:
 
 def with_reply_labels(calls: DataFrame) -> DataFrame:
     """Add ``outcome`` and the seven label fields read from each row's final reply."""
-    p = _parsed(F.col("reply"))
+    staged = with_parsed_reply(calls)
+    p = _label_columns()
     failed = F.col("reply").isNull()
-    outcome = F.when(failed, "api_error").when(p["_ok"], "ok").otherwise("parse_error")
+    outcome = F.when(failed, "api_error").when(F.col("_is_object"), "ok").otherwise("parse_error")
     cols = [F.when(failed, F.lit(API_ERROR) if f.endswith("_reason") else F.lit(None).cast("string")).otherwise(p[f]).alias(f)
             for f in schemas.LABEL_FIELDS]
-    return calls.select("*", outcome.alias("outcome"), *cols)
+    return staged.select(*calls.columns, outcome.alias("outcome"), *cols)
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.functions import clean_reply, mime_raw, py_strip, reply_field, reply_is_object, reply_json, stable_id
+from supportlens.functions import mime_raw, py_strip, reply_field, stable_id, with_parsed_reply
 from supportlens.operators.enrichment import final_calls
 from supportlens.operators.positions import small_position, with_position
 
@@ -69,15 +69,14 @@ def follow_up_prompts(docs: DataFrame, participants: DataFrame) -> DataFrame:
     return rows.select("doc_id", prompt.alias("prompt"))
 
 
-def _draft_fields(reply: Column) -> tuple[Column, Column, Column]:
-    v = reply_json(clean_reply(reply))
-    ok = reply_is_object(v)
+def _draft_fields() -> tuple[Column, Column, Column]:
+    ok, v = F.col("_is_object"), F.col("_json")
     return ok, F.when(ok, reply_field(v, "subject")), F.when(ok, reply_field(v, "body"))
 
 
 def parse_follow_up_replies(replies: DataFrame) -> DataFrame:
-    rows = replies.dropDuplicates(["reply_id"]).where(F.col("reply").isNotNull())
-    ok, subject, body = _draft_fields(F.col("reply"))
+    rows = with_parsed_reply(replies.dropDuplicates(["reply_id"]).where(F.col("reply").isNotNull()))
+    ok, subject, body = _draft_fields()
     return rows.select("reply_id", "doc_id", "attempt", subject.alias("subject"), body.alias("body"), ok.alias("ok"))
 
 
@@ -87,8 +86,8 @@ def draft_follow_ups(prompts: DataFrame, replies: DataFrame) -> DataFrame:
     ``replies`` is the reply log of the model stage (one row per call); a
     document without calls has zero attempts and is not ok.
     """
-    calls = final_calls(replies, key="doc_id")
-    ok, subject, body = _draft_fields(F.col("reply"))
+    calls = with_parsed_reply(final_calls(replies, key="doc_id"))
+    ok, subject, body = _draft_fields()
     read = calls.select("doc_id", "attempts", subject.alias("subject"), body.alias("body"), (F.col("reply").isNotNull() & ok).alias("ok"))
     return prompts.select("doc_id").join(read, "doc_id", "left").select(
         "doc_id", F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"), "subject", "body",

@@ -18,13 +18,16 @@ def duration_cdf(population: DataFrame, seconds_col: str = "ttc_seconds") -> Dat
     many tickets is combined map-side), then grouped into hour buckets. A
     running sum inside each bucket plus the total of all earlier buckets gives
     the cumulative count. Only the bucket totals (one row per hour of duration)
-    go through a single ordered window.
+    go through a single ordered window. Needs the session's checkpoint folder.
     """
     v = F.col(seconds_col)
     hist = (
         population.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
         .withColumn("_bucket", F.floor(F.col("_v") / BUCKET_SECONDS))
     )
+    # The per-duration counts (one row per distinct duration) are fixed once, so
+    # the two uses below read them instead of scanning the tickets twice.
+    hist = hist.checkpoint(eager=True)
     totals = hist.groupBy("_bucket").agg(F.sum("_cnt").alias("_bcnt"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

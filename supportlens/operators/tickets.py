@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.functions import created_ts_expr, py_strip, ttc_seconds_expr, week_start
+from supportlens.functions import created_ts_expr, py_strip, ttc_seconds_expr, week_start, with_created_ts, with_ttc_seconds
 from supportlens.operators.percentile import attach_speed_percentile
 
 # Flag texts that count as a feature request once lower-cased (no trimming).
@@ -15,12 +15,11 @@ SENTIMENT_NUMBERS = {"positive": 2, "neutral": 1, "negative": 0}
 
 
 def ttc_seconds(scan: DataFrame) -> DataFrame:
-    return scan.select("ticket_id", ttc_seconds_expr("ttc").alias("ttc_seconds"))
+    return with_ttc_seconds(scan.select("ticket_id", "ttc")).select("ticket_id", "ttc_seconds")
 
 
 def ticket_weeks(scan: DataFrame) -> DataFrame:
-    ts = created_ts_expr("created")
-    return scan.select("ticket_id", ts.alias("created_ts")).withColumn("week", week_start("created_ts"))
+    return with_created_ts(scan.select("ticket_id", "created")).select("ticket_id", "created_ts").withColumn("week", week_start("created_ts"))
 
 
 def customer_expr(company="company", contact="contact") -> Column:
@@ -69,12 +68,12 @@ def enriched_tickets(scan: DataFrame, labels: DataFrame) -> DataFrame:
     are already hash-partitioned on it by their de-duplication); the percentile
     comes from the small per-duration table, ranked over all tickets.
     """
-    population = scan.select(ttc_seconds_expr("ttc").alias("ttc_seconds"))
-    base = scan.join(labels, "ticket_id").select(
-        "ticket_id", "ticket_name",
-        created_ts_expr("created").alias("created_ts"),
+    population = with_ttc_seconds(scan.select("ttc")).select("ttc_seconds")
+    joined = with_ttc_seconds(with_created_ts(scan.join(labels, "ticket_id")))
+    base = joined.select(
+        "ticket_id", "ticket_name", "created_ts",
         customer_expr().alias("customer"),
-        ttc_seconds_expr("ttc").alias("ttc_seconds"),
+        "ttc_seconds",
         feature_flag_expr().alias("feature_request"),
         "feature_request_description", "product_quality_score", "client_experience_quality_score", "sentiment_score",
         sentiment_num_expr().alias("sentiment_num"),
@@ -94,10 +93,10 @@ def ticket_data_issues(tickets: DataFrame, scan: DataFrame) -> DataFrame:
     the other checks are per-row expressions over the de-duplicated tickets.
     """
     clean = py_strip("transcript")
-    checks = scan.select(
+    checks = with_created_ts(with_ttc_seconds(scan)).select(
         "ticket_id", "ttc", "created",
-        ttc_seconds_expr("ttc").isNull().alias("invalid_ttc"),
-        created_ts_expr("created").isNull().alias("undated"),
+        F.col("ttc_seconds").isNull().alias("invalid_ttc"),
+        F.col("created_ts").isNull().alias("undated"),
         (clean.isNull() | (clean == "")).alias("blank_transcript"),
         customer_expr().isNull().alias("no_customer"),
     )

@@ -42,8 +42,8 @@ def catalogue_block(spark: SparkSession, root: str) -> DataFrame:
 def tickets_to_label(s: DataFrame, pending: DataFrame) -> DataFrame:
     """Pending tickets with a usable transcript, their raw transcript and fresh speed percentile."""
     usable = pending.select("ticket_id").join(tk.transcript_filter(s).select("ticket_id"), "ticket_id", "left_semi")
-    rows = usable.join(s.select("ticket_id", "transcript", "ttc"), "ticket_id").withColumn("ttc_seconds", tk.ttc_seconds_expr("ttc"))
-    population = s.select(tk.ttc_seconds_expr("ttc").alias("ttc_seconds"))
+    rows = tk.with_ttc_seconds(usable.join(s.select("ticket_id", "transcript", "ttc"), "ticket_id"))
+    population = tk.with_ttc_seconds(s.select("ttc")).select("ttc_seconds")
     return attach_speed_percentile(rows, population).select("ticket_id", "transcript", "speed_percentile_score")
 
 

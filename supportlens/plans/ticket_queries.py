@@ -60,10 +60,9 @@ def approx_speed_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_ttc_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median and 90th-percentile time to close per creation week."""
-    s = scan(spark, root)
-    from supportlens.functions import created_ts_expr, ttc_seconds_expr, week_start
-    timed = s.select(week_start(created_ts_expr("created")).alias("week"), ttc_seconds_expr("ttc").alias("ttc_seconds"))
-    return percentile.approx_ttc_quantiles(timed)
+    from supportlens.functions import week_start, with_created_ts, with_ttc_seconds
+    timed = with_ttc_seconds(with_created_ts(scan(spark, root).select("ttc", "created")))
+    return percentile.approx_ttc_quantiles(timed.select(week_start("created_ts").alias("week"), "ttc_seconds"))
 
 
 def ticket_weeks(spark: SparkSession, root: str) -> DataFrame:
