@@ -38,6 +38,20 @@ def job_log(spark: SparkSession, initial_log: DataFrame, store: str) -> DataFram
     return initial_log.unionByName(read_or_empty(spark, f"{store}/meeting_log", schemas.MEETING_LOG))
 
 
+def not_followed_up(docs: DataFrame, initial_log: DataFrame, store: str) -> DataFrame:
+    """Documents whose title is not in the initial log and that this job has not logged yet.
+
+    Titles are checked against the log as it stood before the job, as a single
+    batch run does; documents are then de-duplicated by id against the rows the
+    job itself appended, so no document is ever logged twice.
+    """
+    spark = docs.sparkSession
+    fresh = fu.unlogged_docs(docs, initial_log)
+    done = read_or_empty(spark, f"{store}/meeting_log", schemas.MEETING_LOG).select("call_id")
+    return fresh.withColumn("_call_id", fu.stable_id("call", F.col("doc_id"))).join(
+        done.withColumnRenamed("call_id", "_call_id"), "_call_id", "left_anti").drop("_call_id")
+
+
 def draft_failures(prompts: DataFrame, replies: DataFrame, drafts: DataFrame) -> DataFrame:
     """Why each document without a usable draft failed: no reply, API error or unreadable reply."""
     calls = final_calls(replies, key="doc_id").select("doc_id", "reply", "error")

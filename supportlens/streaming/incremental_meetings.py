@@ -1,7 +1,8 @@
 """The meeting job as a restartable stream over arriving notes documents.
 
 Each micro-batch appends its documents to ``landed`` and follows up those of
-them not yet logged, through the same job as the batch run (outboxes skip
+them whose title was not logged before the job and which the job has not
+logged itself, through the same job as the batch run (outboxes skip
 documents already present, the log is appended last). A batch whose follow-up
 finished is marked done under ``done/batch_id=N`` and skipped on replay. Each
 run starts with a batch pass over landed documents that are still unlogged,
@@ -34,7 +35,9 @@ class IncrementalMeetings:
         return ms.meeting_doc_scan(read_batches(self.spark, f"{self.work}/landed", schemas.MEETING_DOCS).drop("batch_id")).dropDuplicates(["doc_id"])
 
     def follow_up(self, docs: DataFrame) -> None:
-        mj.run_follow_up(self.spark, docs, self.events, self.contacts, self.replies, self.initial_log, self.store, self.portal_id)
+        todo = mj.not_followed_up(docs, self.initial_log, self.store)
+        mj.run_follow_up(self.spark, todo, self.events, self.contacts, self.replies, self.initial_log, self.store, self.portal_id,
+                         check_log=False)
 
     def retry_unlogged(self) -> None:
         self.follow_up(self.landed())
