@@ -104,11 +104,11 @@ def ticket_prompts(to_label: DataFrame, block: DataFrame) -> DataFrame:
     """One request per ticket: speed context, catalogue (when there is one), rubric and full transcript.
 
     ``to_label`` holds ``ticket_id, transcript, speed_percentile_score``; the
-    one-row catalogue block is broadcast to every ticket.
+    catalogue text of the one-row block is a scalar subquery, computed once.
     """
-    catalogue = F.when(F.col("catalogue_text").isNotNull(), F.format_string(PROMPT_CATALOGUE, F.col("catalogue_text"))).otherwise(F.lit(""))
+    catalogue = F.when(F.col("_catalogue").isNotNull(), F.format_string(PROMPT_CATALOGUE, F.col("_catalogue"))).otherwise(F.lit(""))
     prompt = F.concat(F.lit(PROMPT_INTRO), speed_context(F.col("speed_percentile_score")), catalogue, F.lit(PROMPT_RUBRIC), F.col("transcript"))
-    return to_label.crossJoin(F.broadcast(block.select("catalogue_text"))).select("ticket_id", prompt.alias("prompt"))
+    return to_label.withColumn("_catalogue", block.select("catalogue_text").scalar()).select("ticket_id", prompt.alias("prompt"))
 
 
 def _label_columns() -> dict[str, Column]:

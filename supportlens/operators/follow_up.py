@@ -135,12 +135,12 @@ def draft_outbox(records: DataFrame, drafts: DataFrame) -> DataFrame:
 def new_log_rows(log: DataFrame, records: DataFrame, docs: DataFrame, log_columns: list[str]) -> DataFrame:
     """New log rows in processing order (newest document first) numbered after the current maximum.
 
-    The current maximum is a one-row aggregate, broadcast to the new rows.
+    The current maximum is a scalar subquery over the log.
     """
     ordered = records.join(docs.select("doc_id", "modified_time"), "doc_id")
     ranked = with_position(ordered, _newest_first(), "_n")
-    top = log.agg(F.coalesce(F.max("log_seq"), F.lit(0)).alias("_max"))
-    return ranked.crossJoin(F.broadcast(top)).withColumn("log_seq", (F.col("_max") + F.col("_n")).cast("long")).select(*log_columns)
+    top = log.agg(F.coalesce(F.max("log_seq"), F.lit(0))).scalar()
+    return ranked.withColumn("log_seq", (top + F.col("_n")).cast("long")).select(*log_columns)
 
 
 def meeting_log_view(log: DataFrame, call_url_template: str | None = "https://crm.example/{portal_id}/calls",
@@ -172,7 +172,6 @@ def duplicate_follow_ups(log: DataFrame) -> DataFrame:
 
 
 def meeting_counts(log: DataFrame, new_docs: DataFrame, processed: DataFrame) -> DataFrame:
-    logged = log.agg(F.count(F.lit(1)).alias("meetings_logged"))
-    found = new_docs.agg(F.count(F.lit(1)).alias("docs_new"))
-    done = processed.agg(F.count(F.lit(1)).alias("docs_processed"))
-    return logged.crossJoin(found).crossJoin(done).withColumn("docs_failed", F.col("docs_new") - F.col("docs_processed"))
+    counts = [df.agg(F.count(F.lit(1))).scalar() for df in (log, new_docs, processed)]
+    row = log.sparkSession.range(1).select(counts[0].alias("meetings_logged"), counts[1].alias("docs_new"), counts[2].alias("docs_processed"))
+    return row.withColumn("docs_failed", F.col("docs_new") - F.col("docs_processed"))

@@ -71,22 +71,21 @@ def approx_speed_percentile(secs: DataFrame, accuracy: int = 10000) -> DataFrame
     """Speed percentile within 0.14 percentage points of the exact one, with no join back.
 
     One aggregate builds a quantile sketch of all durations (merged from
-    per-partition sketches) and reads 401 cut points from it; the one-row result
-    is broadcast and each ticket counts the cut points at or below its duration.
+    per-partition sketches) and reads 401 cut points from it; the cut points are
+    a scalar subquery, and each ticket counts those at or below its duration.
     With cut points every 0.25 points and rank error 1/accuracy the estimate
     (the middle of the bracketing cut points) is off by at most 0.125 + 0.01
     points. Equal durations get equal scores and longer ones never lower.
     """
     v = F.col("ttc_seconds")
     fractions = [i / APPROX_STEPS for i in range(APPROX_STEPS + 1)]
-    cuts = secs.where(v.isNotNull()).agg(
-        F.array_sort(F.percentile_approx(v, fractions, accuracy)).alias("_cuts"))
+    cuts = secs.where(v.isNotNull()).agg(F.array_sort(F.percentile_approx(v, fractions, accuracy)).alias("_cuts")).scalar()
     k = F.size(F.filter(F.col("_cuts"), lambda c: c <= v))
     lo = (k - 1) / APPROX_STEPS
     hi = F.least(k / APPROX_STEPS, F.lit(1.0))
     score = F.when(v.isNull(), F.lit(None)).when(k == 0, F.lit(0.0)).otherwise((lo + hi) / 2 * 100.0)
     return (
-        secs.select("ticket_id", "ttc_seconds").crossJoin(F.broadcast(cuts))
+        secs.select("ticket_id", "ttc_seconds").withColumn("_cuts", cuts)
         .select("ticket_id", "ttc_seconds", score.cast("double").alias("speed_percentile_score"))
     )
 

@@ -162,8 +162,8 @@ def feature_requests(view: DataFrame, contains: str | None = None) -> DataFrame:
         rows = rows.where(F.lower("ticket_name").contains(q) | F.coalesce(F.lower("feature_request_description").contains(q), F.lit(False)))
     rows = rows.select("ticket_id", "ticket_name", "created_ts", english_date("created_ts").alias("date"), "feature_request_description")
     ranked = with_position(rows, [F.col("created_ts").asc_nulls_last(), F.col("ticket_id").asc()])
-    total = rows.agg(F.count(F.lit(1)).alias("requests"))
-    return ranked.crossJoin(F.broadcast(total)).select(
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return ranked.withColumn("requests", total).select(
         "ticket_id", "ticket_name", "date", "feature_request_description", "position", "requests")
 
 
