@@ -11,7 +11,13 @@ BUCKET_SECONDS = 3600
 APPROX_STEPS = 400
 
 
-def duration_cdf(population: DataFrame, seconds_col: str = "ttc_seconds") -> DataFrame:
+def duration_counts(population: DataFrame, seconds_col: str = "ttc_seconds") -> DataFrame:
+    """``_v, _cnt``: how many rows have each valid duration (a partial aggregate)."""
+    v = F.col(seconds_col)
+    return population.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def duration_cdf(population: DataFrame, seconds_col: str = "ttc_seconds", counts: DataFrame | None = None) -> DataFrame:
     """One row per distinct valid duration with ``_le`` (tickets at most that long) and ``_n``.
 
     Durations are first counted (a partial aggregate, so a duration shared by
@@ -20,11 +26,8 @@ def duration_cdf(population: DataFrame, seconds_col: str = "ttc_seconds") -> Dat
     the cumulative count. Only the bucket totals (one row per hour of duration)
     go through a single ordered window. Needs the session's checkpoint folder.
     """
-    v = F.col(seconds_col)
-    hist = (
-        population.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn("_bucket", F.floor(F.col("_v") / BUCKET_SECONDS))
-    )
+    base = counts if counts is not None else duration_counts(population, seconds_col)
+    hist = base.withColumn("_bucket", F.floor(F.col("_v") / BUCKET_SECONDS))
     # The per-duration counts (one row per distinct duration) are fixed once, so
     # the two uses below read them instead of scanning the tickets twice.
     hist = hist.checkpoint(eager=True)
@@ -49,15 +52,17 @@ def percentile_score(le, n):
     return F.rint(x * 10.0) / 10.0
 
 
-def attach_speed_percentile(df: DataFrame, population: DataFrame, seconds_col: str = "ttc_seconds",
-                            out: str = "speed_percentile_score") -> DataFrame:
+def attach_speed_percentile(df: DataFrame, population: DataFrame | None, seconds_col: str = "ttc_seconds",
+                            out: str = "speed_percentile_score", counts: DataFrame | None = None) -> DataFrame:
     """Add the exact speed percentile of each row's duration, ranked over ``population``.
 
     The join is on the duration against the per-duration table, whose size is
     the number of distinct durations; adaptive execution broadcasts it when it
-    is measured small and splits a hot duration otherwise.
+    is measured small and splits a hot duration otherwise. Instead of the
+    population, ``counts`` (``_v, _cnt``) may be given, e.g. summed from
+    per-batch duration counts kept by a stream.
     """
-    cdf = duration_cdf(population, seconds_col).select(F.col("_v").alias(seconds_col), percentile_score("_le", "_n").alias(out))
+    cdf = duration_cdf(population, seconds_col, counts).select(F.col("_v").alias(seconds_col), percentile_score("_le", "_n").alias(out))
     return df.join(cdf, seconds_col, "left")
 
 

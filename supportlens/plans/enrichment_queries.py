@@ -39,12 +39,16 @@ def catalogue_block(spark: SparkSession, root: str) -> DataFrame:
     return en.catalogue_block(product_catalogue(spark, root))
 
 
-def tickets_to_label(s: DataFrame, pending: DataFrame) -> DataFrame:
-    """Pending tickets with a usable transcript, their raw transcript and fresh speed percentile."""
+def tickets_to_label(s: DataFrame, pending: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Pending tickets with a usable transcript, their raw transcript and fresh speed percentile.
+
+    The percentile ranks over all tickets of ``s``, or over ``counts``
+    (duration counts) when given.
+    """
     usable = pending.select("ticket_id").join(tk.transcript_filter(s).select("ticket_id"), "ticket_id", "left_semi")
     rows = tk.with_ttc_seconds(usable.join(s.select("ticket_id", "transcript", "ttc"), "ticket_id"))
-    population = tk.with_ttc_seconds(s.select("ttc")).select("ttc_seconds")
-    return attach_speed_percentile(rows, population).select("ticket_id", "transcript", "speed_percentile_score")
+    population = None if counts is not None else tk.with_ttc_seconds(s.select("ttc")).select("ttc_seconds")
+    return attach_speed_percentile(rows, population, counts=counts).select("ticket_id", "transcript", "speed_percentile_score")
 
 
 def _prompts(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ BATCH_ROWS = schemas._struct(*[(c, schemas.TS if c == "labeled_at" else (schemas
 def run_reply_merge_stream(spark: SparkSession, replies_source: str, start_labels: DataFrame, percentiles: DataFrame,
                            work: str) -> DataFrame:
     """Consume the reply stream to its current end; the merged enriched table."""
+    # The percentile table is fixed once per run instead of being re-ranked in every micro-batch.
+    percentiles = percentiles.select("ticket_id", "speed_percentile_score").checkpoint(eager=True)
     stream = spark.readStream.schema(schemas.REPLY_LOG).option("maxFilesPerTrigger", 1).parquet(replies_source)
     finals = stream.groupBy("ticket_id").agg(
         F.max_by(F.struct("reply_id", "requested_at", "reply", "error"), F.struct("attempt", "requested_at", "reply_id")).alias("_f"))

@@ -69,7 +69,8 @@ def run_weekly_kpis_stream(spark: SparkSession, labels_source: str, ticket_scan:
     ``work`` keeps the stream checkpoint and the delta tables; rerunning with
     the same ``work`` continues where the last run stopped.
     """
-    weeks = ticket_weeks(ticket_scan).where(F.col("week").isNotNull()).select("ticket_id", "week")
+    # The narrow ticket-week table is fixed once per run; each micro-batch joins its few deltas to it.
+    weeks = ticket_weeks(ticket_scan).where(F.col("week").isNotNull()).select("ticket_id", "week").checkpoint(eager=True)
     stream = spark.readStream.schema(schemas.TICKET_LABELS).option("maxFilesPerTrigger", 1).parquet(labels_source)
     deltas = label_flags(stream).groupBy("ticket_id").applyInPandasWithState(
         latest_label_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
