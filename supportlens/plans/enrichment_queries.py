@@ -72,8 +72,12 @@ def classify(prompts: DataFrame, model_factory=keyword_ticket_model, max_tokens:
     return en.with_reply_labels(en.final_calls(calls))
 
 
+# Default bound on model calls running at once (one per partition of the model stage).
+MODEL_CONCURRENCY = 8
+
+
 def classify_tickets(spark: SparkSession, root: str, model_factory=keyword_ticket_model, backoff: float = 5.0,
-                     concurrency: int | None = None) -> DataFrame:
+                     concurrency: int | None = MODEL_CONCURRENCY) -> DataFrame:
     """Labels from the model for every ticket prompt, failures kept as data."""
     out = classify(_prompts(spark, root), model_factory, backoff=backoff, concurrency=concurrency)
     return out.select("ticket_id", F.col("attempts").cast("int").alias("attempts"), "reply", "error", *en.schemas.LABEL_FIELDS)
@@ -104,9 +108,19 @@ def assemble_enriched(spark: SparkSession, root: str) -> DataFrame:
     return _batch(spark, root)
 
 
-def upsert_results(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched table with the newest run merged in."""
-    return en.upsert_results(labels(spark, root), _batch(spark, root))
+def upsert_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The enriched table with the newest run merged in, written as a new version and read back.
+
+    The merged table goes to a new version of ``folder`` (a new folder below the
+    checkpoint folder when not given); the previous version stays readable until
+    the new one is committed.
+    """
+    from supportlens.session import scratch_folder
+    from supportlens.sources.versioned import read_latest, write_version
+    merged = en.upsert_results(labels(spark, root), _batch(spark, root))
+    folder = folder or scratch_folder(spark, "enriched")
+    write_version(merged, folder)
+    return read_latest(spark, folder, merged.schema)
 
 
 def failed_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -1,58 +1,35 @@
 """The enriched table as a CSV folder with a header, for interchange.
 
-Each write goes to a new version folder (``data/v=N``) below the output folder
-and, once it is complete, appends ``N`` to the small ``committed`` table; a
-reader takes the newest committed version, so the previous output stays
-readable until a new one is complete. Values with commas, quotes
+Writes are versioned (see :mod:`supportlens.sources.versioned`), so the previous
+output stays readable until a new one is complete. Values with commas, quotes
 or line breaks are quoted, quotes are doubled, white space is never trimmed and
 null is an empty cell.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supportlens.sources.versioned import read_latest, write_version
+
 _CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "lineSep": "\n",
 }
 
 
-_COMMITTED = T.StructType([T.StructField("v", T.LongType())])
-
-
-def _latest_version(spark: SparkSession, folder: str) -> int | None:
-    try:
-        row = spark.read.schema(_COMMITTED).parquet(f"{folder}/committed").agg(F.max("v").alias("v")).first()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    return row["v"] if row else None
-
-
 def write_enriched_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` (every column as text) as a new version below ``folder``; returns its path."""
-    spark = df.sparkSession
-    latest = _latest_version(spark, folder)
-    version = (latest or 0) + 1
-    path = f"{folder.rstrip('/')}/data/v={version}"
     text = df.select([
         (F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType))
          else F.col(c).cast("string")).alias(c)
         for c in df.columns])
-    text.write.options(**_CSV_OPTIONS).mode("overwrite").csv(path)
-    spark.createDataFrame([(version,)], _COMMITTED).write.mode("append").parquet(f"{folder.rstrip('/')}/committed")
-    return path
+    return write_version(text, folder, "csv", _CSV_OPTIONS)
 
 
 def read_enriched_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The newest complete version below ``folder`` as text, empty cells as null."""
-    latest = _latest_version(spark, folder)
-    if latest is None:
-        raise FileNotFoundError(f"no complete CSV version below {folder}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(f"{folder.rstrip('/')}/data/v={latest}")
+    return read_latest(spark, folder, schema, "csv", _CSV_OPTIONS)
