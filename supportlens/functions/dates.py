@@ -17,30 +17,28 @@ _TITLE_TIME = rf"([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}}){WHITESPACE_CLASS}+([0-9]
 _MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 
-def _num(s: Column, pattern: str, group: int) -> Column:
-    g = F.regexp_extract(s, pattern, group)
-    return F.when(g != "", g.cast("int"))
+def _parse_created(s: Column) -> Column:
+    """Parse a stripped creation date of one of the accepted shapes (null otherwise).
 
+    One shape check per family and a single split into numeric fields keep the
+    expression small; impossible dates and times give null.
+    """
+    day_first, year_first = s.rlike(_DAY_FIRST), s.rlike(_YEAR_FIRST)
+    parts = F.split(s, "[/ :-]", -1)
 
-def _timestamp(s: Column, pattern: str, y: int, mo: int, d: int, h: int, mi: int, sec: int) -> Column:
-    return F.when(
-        s.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            _num(s, pattern, y), _num(s, pattern, mo), _num(s, pattern, d),
-            F.coalesce(_num(s, pattern, h), F.lit(0)),
-            F.coalesce(_num(s, pattern, mi), F.lit(0)),
-            F.coalesce(_num(s, pattern, sec), F.lit(0)).cast("decimal(16,6)"),
-        ),
-    )
+    def part(i):
+        return F.get(parts, i).cast("int")
+
+    year = F.when(day_first, part(2)).otherwise(part(0))
+    day = F.when(day_first, part(0)).otherwise(part(2))
+    return F.when(day_first | year_first, F.try_make_timestamp_ntz(
+        year, part(1), day, F.coalesce(part(3), F.lit(0)), F.coalesce(part(4), F.lit(0)),
+        F.coalesce(part(5), F.lit(0)).cast("decimal(16,6)")))
 
 
 def created_ts_expr(c) -> Column:
     """Wall-clock creation time of a ticket, read day first; null when unreadable or impossible."""
-    s = py_strip(_col(c))
-    return F.coalesce(
-        _timestamp(s, _DAY_FIRST, 3, 2, 1, 4, 5, 6),
-        _timestamp(s, _YEAR_FIRST, 1, 2, 3, 4, 5, 6),
-    )
+    return _parse_created(py_strip(_col(c)))
 
 
 def week_start(ts) -> Column:
@@ -84,6 +82,4 @@ def ntz_literal(value) -> Column:
 def with_created_ts(df, src: str = "created", out: str = "created_ts"):
     """Add ``out`` = :func:`created_ts_expr` of ``src``, stripping the text only once."""
     staged = df.withColumn("_created_s", py_strip(F.col(src)))
-    s = F.col("_created_s")
-    parsed = F.coalesce(_timestamp(s, _DAY_FIRST, 3, 2, 1, 4, 5, 6), _timestamp(s, _YEAR_FIRST, 1, 2, 3, 4, 5, 6))
-    return staged.withColumn(out, parsed).drop("_created_s")
+    return staged.withColumn(out, _parse_created(F.col("_created_s"))).drop("_created_s")

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from supportlens.functions.text import WHITESPACE_CLASS, _col, py_strip
 
-_INT_PART = rf"^{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*$"
-
-
-def _part(parts: Column, i: int) -> Column:
-    p = F.get(parts, i)
-    return F.when(p.rlike(_INT_PART), py_strip(p).try_cast("long"))
+# One duration part: an integer with an optional sign and optional surrounding white space.
+_PART = rf"{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*"
+_THREE = rf"^{_PART}:{_PART}:{_PART}$"
+_TWO = rf"^{_PART}:{_PART}$"
 
 
 def ttc_seconds_expr(c) -> Column:
@@ -21,29 +19,22 @@ def ttc_seconds_expr(c) -> Column:
     Each part is an integer with an optional sign and surrounding white space and
     no range check; three parts are hours, minutes, seconds and two parts are
     minutes, seconds. Other shapes, overflow and totals of zero or less are null.
+    The whole text is checked against each shape once, then split once, which
+    keeps the expression small wherever the optimizer copies it.
     """
-    parts = F.split(py_strip(_col(c)), ":", -1)
-    n = F.size(parts)
-    h3, m3, s3 = _part(parts, 0), _part(parts, 1), _part(parts, 2)
-    m2, s2 = _part(parts, 0), _part(parts, 1)
-    three = F.try_add(F.try_add(F.try_multiply(h3, F.lit(3600)), F.try_multiply(m3, F.lit(60))), s3)
-    two = F.try_add(F.try_multiply(m2, F.lit(60)), s2)
-    total = F.when(n == 3, three).when(n == 2, two)
+    s = py_strip(_col(c))
+    three, two = s.rlike(_THREE), s.rlike(_TWO)
+    parts = F.split(F.regexp_replace(s, rf"{WHITESPACE_CLASS}+", ""), ":", -1)
+
+    def part(i):
+        return F.get(parts, i).try_cast("long")
+
+    hms = F.try_add(F.try_add(F.try_multiply(part(0), F.lit(3600)), F.try_multiply(part(1), F.lit(60))), part(2))
+    ms = F.try_add(F.try_multiply(part(0), F.lit(60)), part(1))
+    total = F.when(three, hms).when(two, ms)
     return F.when(total > 0, total).cast("long")
 
 
 def with_ttc_seconds(df, src: str = "ttc", out: str = "ttc_seconds"):
-    """Add ``out`` = :func:`ttc_seconds_expr` of ``src`` in staged projections.
-
-    The text is stripped and split once, and each part is checked once, instead
-    of re-evaluating them inside every branch of one large expression.
-    """
-    staged = df.withColumn("_ttc_parts", F.split(py_strip(F.col(src)), ":", -1))
-    staged = staged.withColumn("_ttc_n", F.size("_ttc_parts")).withColumn("_ttc_p0", _part(F.col("_ttc_parts"), 0)).withColumn(
-        "_ttc_p1", _part(F.col("_ttc_parts"), 1)).withColumn("_ttc_p2", _part(F.col("_ttc_parts"), 2))
-    n, p0, p1, p2 = F.col("_ttc_n"), F.col("_ttc_p0"), F.col("_ttc_p1"), F.col("_ttc_p2")
-    three = F.try_add(F.try_add(F.try_multiply(p0, F.lit(3600)), F.try_multiply(p1, F.lit(60))), p2)
-    two = F.try_add(F.try_multiply(p0, F.lit(60)), p1)
-    staged = staged.withColumn("_ttc_total", F.when(n == 3, three).when(n == 2, two))
-    return staged.withColumn(out, F.when(F.col("_ttc_total") > 0, F.col("_ttc_total")).cast("long")).drop(
-        "_ttc_parts", "_ttc_n", "_ttc_p0", "_ttc_p1", "_ttc_p2", "_ttc_total")
+    """Add ``out`` = :func:`ttc_seconds_expr` of ``src``."""
+    return df.withColumn(out, ttc_seconds_expr(src))
