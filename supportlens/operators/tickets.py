@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.functions import created_ts_expr, py_strip, ttc_seconds_expr, week_start, with_created_ts, with_ttc_seconds
+from supportlens.functions import py_strip, week_start, with_created_ts, with_ttc_seconds
 from supportlens.operators.percentile import attach_speed_percentile
 
 # Flag texts that count as a feature request once lower-cased (no trimming).

@@ -143,3 +143,9 @@ def write_enriched(spark: SparkSession, root: str, folder: str | None = None) ->
     folder = folder or scratch_folder(spark, "enriched-csv")
     write_enriched_csv(table, folder)
     return read_enriched_csv(spark, folder, cols)
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each ticket's labels moved across enrichment runs."""
+    from supportlens.operators.label_audit import label_history as _label_history
+    return _label_history(read_table(spark, root, "ticket_labels"))

@@ -56,6 +56,7 @@ QUERIES = {
     "upsert_results": eq.upsert_results,
     "failed_labels": eq.failed_labels,
     "model_error_rates": eq.model_error_rates,
+    "label_history": eq.label_history,
     "ticket_enrichment": ej.ticket_enrichment,
     "enrichment_until_done": ej.enrichment_until_done,
     "meeting_doc_scan": mq.meeting_doc_scan,

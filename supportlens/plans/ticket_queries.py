@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supportlens.operators import percentile, tickets as tk
 from supportlens.sources.labels import current_labels as _current_labels

@@ -12,7 +12,6 @@ which retries the failures of earlier runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supportlens import schemas
 from supportlens.plans import meeting_jobs as mj

@@ -4,7 +4,6 @@ import base64
 import datetime as dt
 import email
 
-from pyspark.sql import functions as F
 
 from supportlens import schemas
 from supportlens.operators import calendar as cal

@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from supportlens import schemas
 from supportlens.models import keyword_ticket_model
 from supportlens.operators import enrichment as en
 from supportlens.operators import reports
