@@ -154,8 +154,12 @@ def customer_scorecard(view: DataFrame) -> DataFrame:
     )
 
 
-def feature_requests(view: DataFrame, contains: str | None = None) -> DataFrame:
-    """Flagged tickets oldest first (undated last), with the list length on every row."""
+def feature_requests(view: DataFrame, contains: str | None = None, page: int | None = None, page_size: int = 20) -> DataFrame:
+    """Flagged tickets oldest first (undated last), with the list length on every row.
+
+    With ``page`` (from 1) only that page of ``page_size`` rows is returned;
+    ``requests`` still counts the whole list.
+    """
     rows = view.where(F.col("feature_request"))
     if contains is not None:
         q = F.lit(contains.lower())
@@ -163,8 +167,11 @@ def feature_requests(view: DataFrame, contains: str | None = None) -> DataFrame:
     rows = rows.select("ticket_id", "ticket_name", "created_ts", english_date("created_ts").alias("date"), "feature_request_description")
     ranked = with_position(rows, [F.col("created_ts").asc_nulls_last(), F.col("ticket_id").asc()])
     total = rows.agg(F.count(F.lit(1))).scalar()
-    return ranked.withColumn("requests", total).select(
+    out = ranked.withColumn("requests", total).select(
         "ticket_id", "ticket_name", "date", "feature_request_description", "position", "requests")
+    if page is not None:
+        out = out.where((F.col("position") > (page - 1) * page_size) & (F.col("position") <= page * page_size))
+    return out
 
 
 def company_meeting_coverage(view: DataFrame, meeting_log: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from supportlens import schemas
 
 from supportlens.functions import py_strip
 from supportlens.operators.positions import with_position
@@ -18,6 +21,34 @@ def meeting_doc_scan(docs: DataFrame, mime_type: str = NOTES_MIME_TYPE) -> DataF
         "doc_id", "name", "modified_time", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def read_meeting_log_json(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """A meeting log stored as one JSON array of records, in append order.
+
+    Each file is read whole and its array exploded with positions, so the
+    append order becomes ``log_seq`` (1, 2, ... across files in name order). A
+    missing file is an empty log. A file that is not a JSON array raises with
+    ``strict`` (for jobs that append to the log) and counts as empty without
+    it (for the dashboard).
+    """
+    from pyspark.errors import AnalysisException
+
+    fields = T.StructType([f for f in schemas.MEETING_LOG.fields if f.name != "log_seq"])
+    try:
+        files = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schemas.MEETING_LOG)
+        raise
+    parsed = files.withColumn("_records", F.from_json("value", T.ArrayType(fields), {"mode": "PERMISSIVE"}))
+    if strict:
+        bad = parsed.where(F.col("_records").isNull() & (F.trim("value") != "")).limit(1).count()
+        if bad:
+            raise ValueError(f"meeting log at {path} is not a JSON array of records")
+    rows = parsed.select("_file", F.posexplode("_records").alias("_pos", "r"))
+    ranked = with_position(rows, [F.col("_file"), F.col("_pos")], "log_seq")
+    return ranked.select("log_seq", *[F.col(f"r.{f.name}").alias(f.name) for f in fields])
+
+
 def meeting_log_scan(log: DataFrame) -> DataFrame:
     """The meeting log in append order with a 1-based position."""
     ranked = with_position(log, [F.col("log_seq").asc()])

@@ -9,15 +9,26 @@ from supportlens import schemas
 from supportlens.functions import na_to_null
 
 
-def read_ticket_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
-    """Read a CSV ticket export: all text, multi-line quoted transcripts, export headers renamed."""
+def read_ticket_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None, row_index: bool = False) -> DataFrame:
+    """Read a CSV ticket export: all text, multi-line quoted transcripts, export headers renamed.
+
+    With ``row_index`` a 0-based ``_row_index`` gives each row's position in
+    the export (files in name order, rows in file order); a multi-line CSV file
+    is read as one partition, so row order inside a file is kept.
+    """
     raw = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     mapping = headers or schemas.TICKET_CSV_HEADERS
-    return raw.select([F.col(f"`{c}`").alias(mapping.get(c, c)) for c in raw.columns])
+    renamed = raw.select([F.col(f"`{c}`").alias(mapping.get(c, c)) for c in raw.columns])
+    if not row_index:
+        return renamed
+    from supportlens.operators.positions import with_position
+    tagged = renamed.withColumn("_file", F.input_file_name()).withColumn("_in_file", F.monotonically_increasing_id())
+    ranked = with_position(tagged, [F.col("_file"), F.col("_in_file")], "_row_index")
+    return ranked.withColumn("_row_index", F.col("_row_index") - 1).drop("_file", "_in_file")
 
 
 def ticket_scan(tickets: DataFrame) -> DataFrame:

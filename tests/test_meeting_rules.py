@@ -135,3 +135,39 @@ def test_log_view_fallbacks_and_links(spark):
     assert (rows[1]["participant"], rows[1]["company"], rows[1]["summary"], rows[1]["status"]) == ("—", "—", "—", "Done")
     assert rows[1]["call_link"] == "https://crm.example/77/calls" and rows[1]["draft_link"] == "https://mail.example/drafts"
     assert (rows[2]["company"], len(rows[2]["summary"]), rows[2]["status"], rows[2]["call_link"], rows[2]["draft_link"]) == ("", 120, "Pending", None, None)
+
+
+def test_drafts_from_a_live_model(spark):
+    from supportlens.models import template_draft_model
+    prompts = spark.createDataFrame([("d1", "Participants: Ana Lima\nCompany: Acme\n"), ("d2", "Participants: Unknown\nCompany: \n")],
+                                    "doc_id string, prompt string")
+    replies = fu.call_draft_model(prompts, template_draft_model, backoff=0.0).checkpoint(eager=True)
+    out = {r["doc_id"]: r for r in fu.draft_follow_ups(prompts, replies).collect()}
+    assert out["d1"]["ok"] and out["d1"]["attempts"] == 1 and "Ana Lima" in out["d1"]["subject"]
+    assert out["d2"]["ok"] and out["d2"]["subject"] is None
+
+
+def test_meeting_log_json_array(spark, scratch):
+    import json
+    import os
+    # Made-up log records in the JSON-array layout.
+    records = [{"date": "2024-01-03", "participant": "Ana", "participant_emails": ["a@x.example"], "company": "Acme", "summary": "s",
+                "follow_up_done": False, "call_id": "c1", "portal_id": "1", "draft_id": "r1", "source_doc": "Doc A"},
+               {"date": "2024-01-04", "participant": None, "participant_emails": [], "company": "", "summary": "",
+                "follow_up_done": True, "call_id": "c2", "portal_id": None, "draft_id": None, "source_doc": "Doc B"}]
+    path = f"{scratch}/log.json"
+    with open(path, "w") as fh:
+        json.dump(records, fh, indent=2)
+    rows = ms.read_meeting_log_json(spark, path).orderBy("log_seq").collect()
+    assert [(r["log_seq"], r["source_doc"], r["follow_up_done"]) for r in rows] == [(1, "Doc A", False), (2, "Doc B", True)]
+    assert ms.read_meeting_log_json(spark, f"{scratch}/absent.json").count() == 0
+    bad = f"{scratch}/bad.json"
+    with open(bad, "w") as fh:
+        fh.write("{not json")
+    assert ms.read_meeting_log_json(spark, bad, strict=False).count() == 0
+    try:
+        ms.read_meeting_log_json(spark, bad, strict=True)
+        raise AssertionError("a corrupt log must raise for jobs")
+    except ValueError:
+        pass
+    assert os.path.exists(path)

@@ -149,3 +149,29 @@ def test_ranking_ties_break_by_customer(spark):
     out = {(r["tier"], r["position"]): (r["customer"], r["breakdown"]) for r in rankings.sentiment_ranking(df).collect()}
     assert out[("top", 1)][0] == "a" and out[("bottom", 1)][0] == "d"
     assert out[("top", 1)][1] == "✅ 0  ➖ 1  ❌ 0"
+
+
+def test_csv_export_with_row_index(spark, scratch):
+    # A made-up export in the CSV layout, with a multi-line quoted transcript.
+    text = ('Ticket ID,Ticket name,query_transcript,TTC_generated,Associated Company,Associated Contact,generated create date,extra\n'
+            '17,"error, issue","Customer: it ""fails""\nAgent: ok",2:05:30,Acme,Jo (j@x.example),13/01/2024 09:05,x\n'
+            '18,b,,0:10,,,,y\n')
+    path = f"{scratch}/export.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    from supportlens.sources.tickets import read_ticket_csv
+    raw = read_ticket_csv(spark, path, row_index=True)
+    rows = {r["ticket_id"]: r for r in raw.collect()}
+    assert rows["17"]["_row_index"] == 0 and rows["18"]["_row_index"] == 1
+    assert rows["17"]["transcript"] == 'Customer: it "fails"\nAgent: ok' and rows["17"]["ticket_name"] == "error, issue"
+    scan = {r["ticket_id"]: r for r in ticket_scan(raw.drop("_row_index")).collect()}
+    assert scan["18"]["transcript"] is None and scan["17"]["extra"] == "x"
+
+
+def test_feature_request_pages(spark):
+    rows = [(str(i), f"t{i}", dt.datetime(2024, 1, 1) + dt.timedelta(days=i), True, "ask") for i in range(45)]
+    view = spark.createDataFrame(rows, "ticket_id string, ticket_name string, created_ts timestamp_ntz, feature_request boolean, feature_request_description string")
+    page3 = reports.feature_requests(view, page=3).collect()
+    assert [r["position"] for r in sorted(page3, key=lambda r: r["position"])] == list(range(41, 46))
+    assert {r["requests"] for r in page3} == {45}
+    assert reports.feature_requests(view, contains="T4").count() == 6
