@@ -23,7 +23,7 @@ from supportlens.session import scratch_folder
 from supportlens.sources.sinks import append_missing, append_rows, read_or_empty
 from supportlens.sources.tables import read_table
 
-FAILURES = schemas._struct(("doc_id", schemas.S), ("name", schemas.S), ("reason", schemas.S), ("run_time", schemas.TS))
+FAILURES = schemas.struct_of(("doc_id", schemas.S), ("name", schemas.S), ("reason", schemas.S), ("run_time", schemas.TS))
 
 
 @dataclass

@@ -17,7 +17,7 @@ from supportlens import schemas
 from supportlens.operators import enrichment as en
 from supportlens.streaming.common import read_batches, run_available, table_glob
 
-BATCH_ROWS = schemas._struct(*[(c, schemas.TS if c == "labeled_at" else (schemas.T.DoubleType() if c == "speed_percentile_score" else schemas.S))
+BATCH_ROWS = schemas.struct_of(*[(c, schemas.TS if c == "labeled_at" else (schemas.T.DoubleType() if c == "speed_percentile_score" else schemas.S))
                                for c in schemas.ENRICHED_LABEL_COLUMNS])
 
 

@@ -23,7 +23,7 @@ _EPOCH = "1970-01-01 00:00:00"
 _FLAGS = ["feature_request", "low_product_quality", "low_experience"]
 _DELTA_SCHEMA = "ticket_id string, sign int, feature_request boolean, low_product_quality boolean, low_experience boolean"
 _STATE_SCHEMA = "at long, feature_request boolean, low_product_quality boolean, low_experience boolean"
-WEEKLY_DELTAS = schemas._struct(("week", schemas.D), ("total_tickets", schemas.L), ("feature_requests", schemas.L),
+WEEKLY_DELTAS = schemas.struct_of(("week", schemas.D), ("total_tickets", schemas.L), ("feature_requests", schemas.L),
                                 ("low_product_quality", schemas.L), ("low_experience", schemas.L))
 
 

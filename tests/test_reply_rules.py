@@ -16,6 +16,7 @@ def _replies(spark, replies):
 
 
 def test_fences_objects_and_parse_errors(spark):
+    # Model replies made up for the test, some deliberately broken.
     obj = '{"feature_request_flag": true, "sentiment_score": "positive", "product_quality_score": "Null", "extra": 1}'
     replies = ["```json\n" + obj + "\n```", "{}", "oops", "[1]", "null", "  " + obj + "  ", obj + " trailing words",
                '{"feature_request_flag": 1, "client_experience_quality_score": "High"}', "```\n" + obj + "```"]
@@ -38,6 +39,7 @@ def test_parse_error_reason_keeps_first_300_characters(spark):
 
 
 def test_final_call_and_outcomes(spark):
+    # A made-up call log: retries, failures, a repeated delivery and a late lower attempt.
     rows = [(1, "a", 1, T0, None, "overloaded"), (2, "a", 2, T0 + dt.timedelta(minutes=1), "{}", None),
             (3, "b", 1, T0, None, "timeout"), (4, "b", 2, T0, None, "timeout"), (5, "b", 3, T0, None, "rate_limited"),
             (6, "c", 1, T0, "prose", None), (6, "c", 1, T0, "prose", None),
@@ -99,6 +101,7 @@ def test_catalogue_block_text(spark):
 
 
 def test_prompt_contents(spark):
+    # Conversation turns made up for the test.
     rows = [("1", "Customer: hi\r\nAgent: hello", 23.44), ("2", "text", None), ("3", "t", 70.0)]
     to_label = spark.createDataFrame(rows, "ticket_id string, transcript string, speed_percentile_score double")
     block = spark.createDataFrame([("  - Router (Networking)", 1)], "catalogue_text string, products long")

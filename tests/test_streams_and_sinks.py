@@ -75,7 +75,7 @@ def test_reply_merge_stream_restarts(spark, data_dir, scratch):
     assert _sorted(got.select(*expected.columns)) == _sorted(expected)
 
 
-class FailsOnSomeTickets:
+class FailsOnSomeTickets:  # a stand-in for a model service that times out on some requests
     """A stand-in model that fails for every ticket whose transcript mentions an invoice."""
 
     def __call__(self, system, prompt, max_tokens):
