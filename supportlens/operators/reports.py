@@ -130,6 +130,14 @@ def customer_sentiment(view: DataFrame) -> DataFrame:
     ).withColumn("label", sentiment_band(F.col("avg_sentiment")))
 
 
+def customer_weekly_sentiment(view: DataFrame) -> DataFrame:
+    """Per customer and creation week: rated tickets, mean sentiment and its band, for account trend lines."""
+    rated = view.where(F.col("customer").isNotNull() & F.col("week").isNotNull() & F.col("sentiment_num").isNotNull())
+    return rated.groupBy("customer", "week").agg(
+        F.count(F.lit(1)).alias("rated_tickets"), (F.sum("sentiment_num") / F.count(F.lit(1))).alias("avg_sentiment"),
+    ).withColumn("label", sentiment_band(F.col("avg_sentiment")))
+
+
 def customer_speed(view: DataFrame) -> DataFrame:
     timed = view.where(F.col("customer").isNotNull() & F.col("speed_percentile_score").isNotNull())
     return timed.groupBy("customer").agg(

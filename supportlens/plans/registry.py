@@ -39,6 +39,7 @@ QUERIES = {
     "weekly_sentiment": rq.weekly_sentiment,
     "customer_sentiment": rq.customer_sentiment,
     "customer_speed": rq.customer_speed,
+    "customer_weekly_sentiment": rq.customer_weekly_sentiment,
     "customer_scorecard": rq.customer_scorecard,
     "sentiment_ranking": rq.sentiment_ranking,
     "speed_ranking": rq.speed_ranking,

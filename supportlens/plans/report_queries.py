@@ -59,6 +59,11 @@ def customer_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_sentiment(view(spark, root))
 
 
+def customer_weekly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and week: rated tickets and mean sentiment."""
+    return reports.customer_weekly_sentiment(view(spark, root))
+
+
 def customer_speed(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer mean speed percentile and band."""
     return reports.customer_speed(view(spark, root))

@@ -175,3 +175,17 @@ def test_feature_request_pages(spark):
     assert [r["position"] for r in sorted(page3, key=lambda r: r["position"])] == list(range(41, 46))
     assert {r["requests"] for r in page3} == {45}
     assert reports.feature_requests(view, contains="T4").count() == 6
+
+
+def test_dashboard_panels_agree_with_their_reports(spark, data_dir):
+    from supportlens.plans.dashboard import support_dashboard
+    from supportlens.plans.registry import QUERIES
+    root = f"{data_dir}/odd"
+    feed = support_dashboard(spark, root)
+    counts = {r["panel"]: r["count"] for r in feed.groupBy("panel").count().collect()}
+    for panel in ["kpi_totals", "sentiment_index", "avg_time_to_close", "weekly_kpis", "weekly_product_quality",
+                  "weekly_experience_quality", "weekly_sentiment", "sentiment_ranking", "speed_ranking", "feature_requests", "meeting_log_view"]:
+        name = "meeting_log" if panel == "meeting_log_view" else panel
+        assert counts[name] == QUERIES[panel](spark, root).count(), panel
+    positions = feed.groupBy("panel").agg(F.countDistinct("position").alias("p"), F.count("*").alias("n")).collect()
+    assert all(r["p"] == r["n"] for r in positions)
