@@ -15,6 +15,24 @@ from supportlens.sources.labels import latest_per_key
 NOTES_MIME_TYPE = "application/x-meeting-notes"
 
 
+def read_exported_docs(spark: SparkSession, folder: str, glob: str = "*.txt", mime_type: str = NOTES_MIME_TYPE) -> DataFrame:
+    """Exported notes files of a folder as a ``meeting_docs`` table.
+
+    Each file becomes one document: ``doc_id`` is its path, ``name`` its file
+    name without the extension, ``modified_time`` the file's modification time
+    (wall clock of the session zone) and ``text`` its content decoded as UTF-8.
+    Files are read whole by Spark's binary file source, in parallel. File
+    systems reached through Hadoop paths cannot hold ``:`` in a file name, so an
+    export whose titles carry times like ``15:56`` should keep titles in a side
+    table joined on the path.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    base = F.url_decode(F.element_at(F.split(F.col("path"), "/"), -1))
+    return files.select(
+        F.col("path").alias("doc_id"), F.regexp_replace(base, r"\.[^.]*$", "").alias("name"), F.lit(mime_type).alias("mime_type"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"), F.decode(F.col("content"), "UTF-8").alias("text"))
+
+
 def meeting_doc_scan(docs: DataFrame, mime_type: str = NOTES_MIME_TYPE) -> DataFrame:
     """Notes documents only (other exported files are left out); a null text is empty."""
     return docs.where(F.col("mime_type") == mime_type).select(

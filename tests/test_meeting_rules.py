@@ -171,3 +171,21 @@ def test_meeting_log_json_array(spark, scratch):
     except ValueError:
         pass
     assert os.path.exists(path)
+
+
+def test_exported_notes_files(spark, scratch):
+    import os
+    folder = f"{scratch}/export"
+    os.makedirs(f"{folder}/sub")
+    # Notes files made up for the test.
+    with open(f"{folder}/Call with Acme - 2026-03-31 1556 BST.txt", "w", encoding="utf-8") as fh:
+        fh.write("Meeting notes\nAttendees: Ana\nÉlan ✅")
+    with open(f"{folder}/sub/Weekly check-in.txt", "w", encoding="utf-8") as fh:
+        fh.write("notes")
+    with open(f"{folder}/image.png", "wb") as fh:
+        fh.write(b"\x89PNG")
+    docs = ms.read_exported_docs(spark, folder)
+    rows = {r["name"]: r for r in ms.meeting_doc_scan(docs).collect()}
+    assert set(rows) == {"Call with Acme - 2026-03-31 1556 BST", "Weekly check-in"}
+    assert rows["Call with Acme - 2026-03-31 1556 BST"]["text"].endswith("Élan ✅")
+    assert rows["Weekly check-in"]["modified_time"] is not None
