@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from the session (``SparkContext.getCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting); jobs that cut lineage or keep stream
-    state write below it. It is an error to run those jobs without one.
+    state write below it. On a cluster it is an error to run those jobs without
+    one. A session with a ``local`` master, where every task runs on this
+    machine, gets a new folder under the machine's temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="supportlens-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder shared by the cluster")
 
 

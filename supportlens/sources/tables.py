@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens import schemas
+from supportlens.session import checkpoint_root
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,6 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     With ``missing_ok`` an absent table is an empty one, as for a meeting log
     that has not been written yet.
     """
+    checkpoint_root(spark)  # queries below may cut lineage; resolve the checkpoint folder up front
     schema = schemas.TABLES[name]
     try:
         return spark.read.schema(schema).parquet(table_path(root, name))
@@ -29,4 +31,5 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
 
 def read_tickets_raw(spark: SparkSession, root: str) -> DataFrame:
     """The ticket export as stored, with every column (extra ones included) as text."""
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(root, "tickets"))
