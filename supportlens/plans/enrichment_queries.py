@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supportlens import schemas
+from supportlens.functions import with_ttc_seconds
 from supportlens.models import keyword_ticket_model
 from supportlens.operators import enrichment as en
 from supportlens.operators import tickets as tk
@@ -46,8 +48,8 @@ def tickets_to_label(s: DataFrame, pending: DataFrame, counts: DataFrame | None
     (duration counts) when given.
     """
     usable = pending.select("ticket_id").join(tk.transcript_filter(s).select("ticket_id"), "ticket_id", "left_semi")
-    rows = tk.with_ttc_seconds(usable.join(s.select("ticket_id", "transcript", "ttc"), "ticket_id"))
-    population = None if counts is not None else tk.with_ttc_seconds(s.select("ttc")).select("ttc_seconds")
+    rows = with_ttc_seconds(usable.join(s.select("ticket_id", "transcript", "ttc"), "ticket_id"))
+    population = None if counts is not None else with_ttc_seconds(s.select("ttc")).select("ttc_seconds")
     return attach_speed_percentile(rows, population, counts=counts).select("ticket_id", "transcript", "speed_percentile_score")
 
 
@@ -80,7 +82,7 @@ def classify_tickets(spark: SparkSession, root: str, model_factory=keyword_ticke
                      concurrency: int | None = MODEL_CONCURRENCY) -> DataFrame:
     """Labels from the model for every ticket prompt, failures kept as data."""
     out = classify(_prompts(spark, root), model_factory, backoff=backoff, concurrency=concurrency)
-    return out.select("ticket_id", F.col("attempts").cast("int").alias("attempts"), "reply", "error", *en.schemas.LABEL_FIELDS)
+    return out.select("ticket_id", F.col("attempts").cast("int").alias("attempts"), "reply", "error", *schemas.LABEL_FIELDS)
 
 
 def _replies(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +140,7 @@ def write_enriched(spark: SparkSession, root: str, folder: str | None = None) ->
     from supportlens.session import scratch_folder
     from supportlens.sources.enriched_csv import read_enriched_csv, write_enriched_csv
     table = scan(spark, root).join(labels(spark, root), "ticket_id")
-    cols = en.schemas.TICKET_COLUMNS + [c for c in table.columns if c not in en.schemas.TICKET_COLUMNS]
+    cols = schemas.TICKET_COLUMNS + [c for c in table.columns if c not in schemas.TICKET_COLUMNS]
     table = table.select(*cols)
     folder = folder or scratch_folder(spark, "enriched-csv")
     write_enriched_csv(table, folder)
