@@ -77,3 +77,18 @@ def test_calendar_candidates_equal_naive_range_join(spark, evs, ts):
                       if r[1] == "primary" and r[4] != "cancelled" and r[2] < mt + w and (r[3] or r[2]) > mt - w)
         expected += [(f"d{j}", k + 1, eid) for k, (_, eid) in enumerate(hits[:10])]
     assert got == sorted(expected)
+
+
+def test_positions_follow_the_total_order_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from supportlens.operators.positions import with_position
+    rows = [(i, (i * 7919) % 1000, f"k{i:05d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, score long, key string").repartition(17)
+    ranked = with_position(df, [F.col("score").desc(), F.col("key").asc()])
+    got = [r["id"] for r in ranked.orderBy("position").collect()]
+    expected = [r[0] for r in sorted(rows, key=lambda r: (-r[1], r[2]))]
+    assert got == expected
+    assert sorted(r["position"] for r in ranked.select("position").collect()) == list(range(1, 5001))
+    empty = with_position(df.where(F.col("id") < 0), [F.col("id")])
+    assert empty.count() == 0
