@@ -61,12 +61,14 @@ def transcript_filter(scan: DataFrame) -> DataFrame:
         F.col("transcript_clean").isNotNull() & (F.col("transcript_clean") != ""))
 
 
-def enriched_tickets(scan: DataFrame, labels: DataFrame) -> DataFrame:
+def enriched_tickets(scan: DataFrame, labels: DataFrame, with_percentile: bool = True) -> DataFrame:
     """Each labelled ticket with its current labels, fresh percentile, week, flags and customer.
 
     The ticket table and the label table meet in one join on ticket_id (both
     are already hash-partitioned on it by their de-duplication); the percentile
-    comes from the small per-duration table, ranked over all tickets.
+    comes from the small per-duration table, ranked over all tickets. Reports
+    that do not read the percentile pass ``with_percentile=False`` and skip
+    the ranking pass over the tickets (the column is then null).
     """
     population = with_ttc_seconds(scan.select("ttc")).select("ttc_seconds")
     joined = with_ttc_seconds(with_created_ts(scan.join(labels, "ticket_id")))
@@ -78,7 +80,10 @@ def enriched_tickets(scan: DataFrame, labels: DataFrame) -> DataFrame:
         "feature_request_description", "product_quality_score", "client_experience_quality_score", "sentiment_score",
         sentiment_num_expr().alias("sentiment_num"),
     ).withColumn("week", week_start("created_ts"))
-    with_pct = attach_speed_percentile(base, population)
+    if with_percentile:
+        with_pct = attach_speed_percentile(base, population)
+    else:
+        with_pct = base.withColumn("speed_percentile_score", F.lit(None).cast("double"))
     return with_pct.select(
         "ticket_id", "ticket_name", "created_ts", "week", "customer", "ttc_seconds", "speed_percentile_score",
         "feature_request", "feature_request_description", "product_quality_score", "client_experience_quality_score",

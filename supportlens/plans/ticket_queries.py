@@ -18,8 +18,9 @@ def labels(spark: SparkSession, root: str) -> DataFrame:
     return _current_labels(read_table(spark, root, "ticket_labels"))
 
 
-def view(spark: SparkSession, root: str) -> DataFrame:
-    return tk.enriched_tickets(scan(spark, root), labels(spark, root))
+def view(spark: SparkSession, root: str, with_percentile: bool = True) -> DataFrame:
+    """The analytics view; reports that never read the percentile skip its ranking pass."""
+    return tk.enriched_tickets(scan(spark, root), labels(spark, root), with_percentile)
 
 
 def ticket_scan(spark: SparkSession, root: str) -> DataFrame:
