@@ -2,7 +2,7 @@
 
 A store folder holds the job's tables: ``call_outbox``, ``call_associations``,
 ``draft_outbox``, ``meeting_log`` (rows appended by this job; the log given as
-input stays untouched) and ``failures``. Outboxes are appended before the log,
+input stays untouched), ``failures`` and, for refreshes, ``refresh_counts``. Outboxes are appended before the log,
 each skipping documents already present, so a run that stops between the two
 writes is completed by the next one without a second call or draft.
 """
@@ -105,9 +105,13 @@ def meeting_refresh(spark: SparkSession, root: str, store: str | None = None, ru
     """Follow up the unlogged documents among the twenty newest; the new log rows."""
     events, contacts, replies, log = _inputs(spark, root)
     store = store or scratch_folder(spark, "meetings")
-    newest = fu.new_meeting_docs(mq.docs(spark, root), job_log(spark, log, store), 20)
+    before = job_log(spark, log, store).checkpoint(eager=True)
+    newest = fu.new_meeting_docs(mq.docs(spark, root), before, 20).checkpoint(eager=True)
     picked = mq.docs(spark, root).join(newest.select("doc_id"), "doc_id", "left_semi")
-    return run_follow_up(spark, picked, events, contacts, replies, log, store, run_time=run_time).new_log_rows.orderBy("log_seq")
+    run = run_follow_up(spark, picked, events, contacts, replies, log, store, run_time=run_time)
+    # The refresh's figures for the dashboard: meetings logged before it, documents new, processed and failed.
+    append_rows(fu.meeting_counts(before, newest, run.new_log_rows), f"{store}/refresh_counts")
+    return run.new_log_rows.orderBy("log_seq")
 
 
 def follow_up_latest_doc(spark: SparkSession, root: str, store: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:

@@ -190,3 +190,12 @@ def test_csv_round_trip_of_awkward_values(spark, scratch):
     assert _sorted(back) == _sorted(df)
     write_enriched_csv(df.where(F.col("ticket_id") == "1"), folder)
     assert read_enriched_csv(spark, folder, df.columns).count() == 1
+
+
+def test_refresh_reports_its_counts(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    store = f"{scratch}/store"
+    rows = mj.meeting_refresh(spark, root, store=store).count()
+    counts = spark.read.parquet(f"{store}/refresh_counts").first()
+    assert counts["docs_processed"] == rows and counts["docs_new"] - counts["docs_failed"] == rows
+    assert counts["meetings_logged"] == read_table(spark, root, "meeting_log").count()
