@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from supportlens.llm.components import connected_components
+from supportlens.llm.exact_dedup import FINGERPRINT_BITS, repeated_fingerprints
 from supportlens.llm.shared import Workspace, broadcast_if_small, fresh_name
 from supportlens.llm.words import shingle_sets, text_slices
 
@@ -207,9 +208,13 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
 
     texts = docs.select(text_col)
     prefixes = work.keep(texts.mapInArrow(_prefixes(n, percent, last), "gram bigint, key bigint, size int, place int"), "prefixes")
-    stars = prefixes.groupBy("gram").agg(F.min(F.struct("key", "size", "place")).alias("hub"), F.max("key").alias("top"))
-    stars = stars.where("hub.key != top").select("gram", "hub")
-    shared = work.keep(prefixes.join(stars, "gram"), "shared")
+    # Most n-grams stand in one set only. The compact fingerprint exchange finds the others before any row is shuffled.
+    short = F.shiftrightunsigned("gram", 64 - FINGERPRINT_BITS)
+    marked = work.keep(repeated_fingerprints(prefixes.select(short.alias("fingerprint")), work), "marked")
+    again = prefixes.withColumn("fingerprint", short).join(broadcast_if_small(marked, 16), "fingerprint", "left_semi").drop("fingerprint")
+    again = work.keep(again, "again")
+    stars = again.groupBy("gram").agg(F.min(F.struct("key", "size", "place")).alias("hub"), F.max("key").alias("top"))
+    shared = work.keep(again.join(stars.where("hub.key != top").select("gram", "hub"), "gram"), "shared")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones among distinct ``pairs`` (a, b)."""
