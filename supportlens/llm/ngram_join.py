@@ -7,9 +7,9 @@ dropped when the lengths that remain can't reach the overlap they need. The
 others are decided in local tries, where sets with a common beginning share the
 overlap counted so far and hopeless subtrees are skipped.
 
-Links are wanted only as far as they connect groups: each n-gram first proposes
-links to one set (a star), and then only pairs that the links found so far
-leave apart. So large groups of near copies never give all their pairs.
+Links are wanted only as far as they connect groups: each set is first
+compared with one other (its hub), and then only pairs that the links found so
+far leave apart are formed. So large groups of near copies never give all their pairs.
 """
 
 from __future__ import annotations
@@ -108,19 +108,6 @@ def _prefixes(n: int, percent: int, last: np.ndarray):
     return prefixes
 
 
-def _ordered_sets(n: int, last: np.ndarray):
-    """(key, grams) with each set in the global order, as bytes."""
-
-    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                sets = shingle_sets(texts, n) if len(texts) else []
-                yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()),
-                                                  pa.array([_in_order(s, last).tobytes() for s in sets], pa.binary())], ["key", "grams"])
-
-    return ordered
-
-
 def trie_matches(probe: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of ``others`` are similar to ``probe``; all sets are in the same global order.
 
@@ -159,21 +146,28 @@ def trie_matches(probe: np.ndarray, others: list[np.ndarray], percent: int) -> n
     return similar
 
 
-def _decide(percent: int):
-    """The similar ones among pairs that carry both sets."""
+def _decide(n: int, percent: int, last: np.ndarray):
+    """The similar ones among pairs (a, b, text_a, text_b) of set keys and texts that should have these sets."""
+
+    def sets_of(keys: list[int], texts: pa.Array) -> list[np.ndarray | None]:
+        sets = [s for part in text_slices(texts) if len(part) for s in shingle_sets(part, n)]
+        # Ids that repeat with other texts bring those along; their keys differ.
+        return [_in_order(s, last) if _set_key(s) == k else None for k, s in zip(keys, sets)]
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            grams_a, grams_b = batch.column(2), batch.column(3)
-            by_a: dict[int, list[int]] = {}
-            for i, key in enumerate(a):
-                by_a.setdefault(key, []).append(i)
+            by_text: dict[tuple[int, str], list[int]] = {}
+            for i, pair in enumerate(zip(a, batch.column(2).dictionary_encode().indices.to_pylist())):
+                by_text.setdefault(pair, []).append(i)
+            firsts = [rows[0] for rows in by_text.values()]
+            probes = sets_of([a[i] for i in firsts], batch.column(2).take(pa.array(firsts, pa.int64())))
+            others = sets_of(b, batch.column(3))
             found = []
-            for rows in by_a.values():
-                probe = np.frombuffer(grams_a[rows[0]].as_buffer(), np.uint64)
-                others = [np.frombuffer(grams_b[i].as_buffer(), np.uint64) for i in rows]
-                found += [rows[i] for i in np.flatnonzero(trie_matches(probe, others, percent))]
+            for probe, rows in zip(probes, by_text.values()):
+                rows = [i for i in rows if probe is not None and others[i] is not None]
+                if rows:
+                    found += [rows[i] for i in np.flatnonzero(trie_matches(probe, [others[i] for i in rows], percent))]
             yield pa.RecordBatch.from_arrays([pa.array([a[i] for i in found], pa.int64()), pa.array([b[i] for i in found], pa.int64())], ["a", "b"])
 
     return decide
@@ -221,17 +215,20 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         pairs = work.keep(pairs, f"{name}-pairs")
         wanted = work.keep(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key"), f"{name}-wanted")
         ids = rows.join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("wanted_id"))
-        ids = work.keep(ids.select("wanted_id").distinct(), f"{name}-ids")
-        some = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
-            broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-        sets = some.select("text").mapInArrow(_ordered_sets(n, last), "key bigint, grams binary")
-        sets = work.keep(sets.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), f"{name}-sets")
-        both = pairs.join(sets.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b").join(
-            sets.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
-        return work.keep(both.select("a", "b", "grams_a", "grams_b").mapInArrow(_decide(percent), "a bigint, b bigint"), f"{name}-links")
-
-    to_hub = shared.select(F.col("hub.key").alias("a"), F.col("key").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-    first = links(to_hub.where("a != b").where(_reaches(percent, "0", "size_a", "size_b")).select("a", "b").distinct(), "star")
+        ids = work.keep(ids, f"{name}-ids")
+        found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
+            broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+        found = work.keep(found.select("key", "text"), f"{name}-texts")  # texts take a third of the room of their sets
+        both = pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
+            found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+        similar = both.select("a", "b", "text_a", "text_b").mapInArrow(_decide(n, percent, last), "a bigint, b bigint")
+        return work.keep(similar, f"{name}-links")
+
+    # Every set is compared with the one hub that it shares most n-grams with.
+    to_hub = shared.where("key != hub.key").select("key", F.col("hub.key").alias("hub"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
+    to_hub = to_hub.where(_reaches(percent, "0", "size_a", "size_b")).groupBy("key", "hub").agg(F.count("*").alias("common"))
+    best = to_hub.groupBy(F.col("key").alias("b")).agg(F.max(F.struct("common", "hub")).alias("best"))
+    first = links(best.select(F.col("best.hub").alias("a"), "b"), "star")
     grouped = connected_components(first, work, "star").withColumnRenamed("node", "key")
 
     placed = shared.drop("hub").join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
