@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from supportlens.llm.components import connected_components
 from supportlens.llm.exact_dedup import FINGERPRINT_BITS, repeated_fingerprints
@@ -33,12 +33,22 @@ from supportlens.llm.words import shingle_sets, text_slices
 FREQUENT_IN_PARTITION = 6
 #: ... and so many of the most frequent ones come last in the order. This changes the work, never the result.
 ORDERED_LAST = 100_000
+#: Rounds that compare each set with one hub. More rounds leave fewer pairs to form; the result is the same.
+STAR_ROUNDS = 3
+#: Bits of the parity sketch that rules out most pairs without their texts.
+SKETCH_BITS = 1024
 
 
 def _set_key(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` buckets, whether an odd number of n-grams falls into it, as 64-bit words."""
+    odd = np.bincount((grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def least_overlap(a, b, percent: int):
     """Smallest intersection of sets of sizes a and b with 100 * intersection >= percent * union."""
     return -(-(percent * (a + b)) // (100 + percent))
@@ -65,13 +75,14 @@ def _describe(n: int, schema: StructType):
                     counts = Counter(dict(counts.most_common(ORDERED_LAST)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int32()), pa.array(keys, pa.int64()),
-                     pa.nulls(len(sets), pa.int64())], schema.names)
+                     pa.nulls(len(sets), pa.int64()), pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], schema.names)
                 done += len(texts)
         found = [(g, c) for g, c in counts.items() if c >= FREQUENT_IN_PARTITION]
         if found:
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(found), kind), pa.nulls(len(found), pa.int32()), pa.array([c for _, c in found], pa.int64()),
-                 pa.array(np.array([g for g, _ in found], np.uint64).view(np.int64))], schema.names)
+                 pa.array(np.array([g for g, _ in found], np.uint64).view(np.int64)), pa.nulls(len(found), pa.list_(pa.int64()))],
+                schema.names)
 
     return describe
 
@@ -193,9 +204,9 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     work = Workspace(docs.sparkSession, "ngram-join")
     id_type = docs.schema[id_col].dataType
     schema = StructType([StructField("doc_id", id_type), StructField("n_shingles", IntegerType()), StructField("key", LongType()),
-                         StructField("gram", LongType())])
+                         StructField("gram", LongType()), StructField("parity", ArrayType(LongType()))])
     described = work.keep(docs.select(F.col(id_col).alias("doc_id"), text_col).mapInArrow(_describe(n, schema), schema), "described")
-    rows = described.where("gram is null").drop("gram")
+    rows = described.where("gram is null").drop("gram", "parity")
     frequent = described.where("gram is not null").groupBy("gram").agg(F.sum("key").alias("times"))
     top = frequent.orderBy(F.desc("times"), "gram").limit(ORDERED_LAST).select("gram").toArrow()["gram"].to_numpy()
     last = np.sort(top.astype(np.int64).view(np.uint64))
@@ -207,8 +218,17 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     marked = work.keep(repeated_fingerprints(prefixes.select(short.alias("fingerprint")), work), "marked")
     again = prefixes.withColumn("fingerprint", short).join(broadcast_if_small(marked, 16), "fingerprint", "left_semi").drop("fingerprint")
     again = work.keep(again, "again")
-    stars = again.groupBy("gram").agg(F.min(F.struct("key", "size", "place")).alias("hub"), F.max("key").alias("top"))
-    shared = work.keep(again.join(stars.where("hub.key != top").select("gram", "hub"), "gram"), "shared")
+    several = again.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    shared = work.keep(again.join(several.select("gram"), "gram", "left_semi"), "shared")
+    sketches = described.where("gram is null").join(shared.select("key").distinct(), "key", "left_semi")
+    sketches = work.keep(sketches.groupBy("key").agg(F.first("parity").alias("parity")), "sketches")
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b, size_a, size_b, ...) whose sketches don't rule them out: sets differ at least where parities do."""
+        for side in "ab":
+            pairs = pairs.join(sketches.select(F.col("key").alias(side), F.col("parity").alias(f"parity_{side}")), side)
+        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+        return pairs.where((100 + percent) * differ <= (100 - percent) * F.expr("size_a + size_b")).drop("parity_a", "parity_b")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones among distinct ``pairs`` (a, b)."""
@@ -224,25 +244,34 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         similar = both.select("a", "b", "text_a", "text_b").mapInArrow(_decide(n, percent, last), "a bigint, b bigint")
         return work.keep(similar, f"{name}-links")
 
-    # Every set is compared with the one hub that it shares most n-grams with.
-    to_hub = shared.where("key != hub.key").select("key", F.col("hub.key").alias("hub"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-    to_hub = to_hub.where(_reaches(percent, "0", "size_a", "size_b")).groupBy("key", "hub").agg(F.count("*").alias("common"))
-    best = to_hub.groupBy(F.col("key").alias("b")).agg(F.max(F.struct("common", "hub")).alias("best"))
-    first = links(best.select(F.col("best.hub").alias("a"), "b"), "star")
-    grouped = connected_components(first, work, "star").withColumnRenamed("node", "key")
-
-    placed = shared.drop("hub").join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    placed = work.keep(placed, "placed")
-    apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = work.keep(placed.join(apart.select("gram"), "gram", "left_semi"), "apart")
+    found = rows.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    apart = shared.withColumn("component", F.col("key"))
+    for turn in range(STAR_ROUNDS + 1):
+        if turn:
+            grouped = connected_components(found, work, f"star-{turn}").withColumnRenamed("node", "key")
+            placed = shared.join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
+            placed = work.keep(placed, f"placed-{turn}")
+            mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            apart = work.keep(placed.join(mixed.select("gram"), "gram", "left_semi"), f"apart-{turn}")
+        if turn == STAR_ROUNDS:
+            break
+        # A gram's hub is its first set in an order that changes with the round.
+        order = F.col("key") if turn == 0 else F.xxhash64("key", F.lit(turn))
+        hubs = apart.groupBy("gram").agg(F.min_by(F.struct("key", "size", "component"), order).alias("hub"))
+        to_hub = apart.join(hubs, "gram").where("component != hub.component").select(
+            F.col("hub.key").alias("a"), F.col("key").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
+        to_hub = to_hub.where(_reaches(percent, "0", "size_a", "size_b")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
+        best = possible(to_hub).groupBy("b").agg(F.max(F.struct("common", "a")).alias("best"))
+        found = work.keep(found.union(links(best.select(F.col("best.a").alias("a"), "b"), f"star-{turn}")), f"found-{turn}")
+
     one, two = (apart.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "component")]) for side in "ab")
     meet = one.join(two, "gram").where("key_a < key_b and component_a != component_b").where(_reaches(percent, "0", "size_a", "size_b"))
     meet = meet.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").agg(
         F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
-    second = links(meet.where(_reaches(percent, "common", "size_a - last_a - 1", "size_b - last_b - 1")).select("a", "b")
-                   .join(first, ["a", "b"], "left_anti"), "rest")
+    meet = meet.where(_reaches(percent, "common", "size_a - last_a - 1", "size_b - last_b - 1"))
+    rest = links(possible(meet).select("a", "b"), "rest")
 
-    groups = connected_components(first.union(second), work, "all").withColumnRenamed("node", "key")
+    groups = connected_components(found.union(rest), work, "all").withColumnRenamed("node", "key")
     smallest = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("low"))
     smallest = work.keep(smallest.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")), "smallest")
     ids = smallest.groupBy("component").agg(F.min("low").alias("component_id"))
