@@ -57,13 +57,14 @@ def _levels(host: Column) -> tuple[Column, Column]:
 def _strength(groups: DataFrame) -> Column:
     """Pages' worth of prior from (n, bad) per group, by the method of moments: the more groups differ, the less."""
     n, bad = F.sum("n"), F.sum("bad")
-    mean = bad / n
-    spread = F.sum(F.col("bad") * F.col("bad") / F.col("n")) - bad * bad / n
+    mean = F.try_divide(bad, n)
+    spread = F.sum(F.try_divide(F.col("bad") * F.col("bad"), "n")) - F.try_divide(bad * bad, n)
     free = F.count("*") - 1
     within = mean * (1 - mean)
-    between = (spread - free * within) / (n - F.sum(F.col("n") * F.col("n")) / n - free)
-    correlation = F.least(F.lit(0.99), F.greatest(F.lit(0.001), between / within))
-    return F.coalesce(1 / correlation - 1, F.lit(1.0))
+    between = F.try_divide(spread - free * within, n - F.try_divide(F.sum(F.col("n") * F.col("n")), n) - free)
+    share = F.try_divide(between, within)
+    # One group, or groups without any difference, say nothing about the strength.
+    return F.when(share.isNull(), F.lit(1.0)).otherwise(1 / F.least(F.lit(0.99), F.greatest(F.lit(0.001), share)) - 1)
 
 
 def host_reputation(outcomes: DataFrame, work: Workspace) -> DataFrame:
