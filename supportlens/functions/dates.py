@@ -31,7 +31,8 @@ def _parse_created(s: Column) -> Column:
 
     year = F.when(day_first, part(2)).otherwise(part(0))
     day = F.when(day_first, part(0)).otherwise(part(2))
-    return F.when(day_first | year_first, F.try_make_timestamp_ntz(
+    whole = F.coalesce(part(5), F.lit(0)) < 60  # a 60th second would roll over into the next minute
+    return F.when((day_first | year_first) & whole, F.try_make_timestamp_ntz(
         year, part(1), day, F.coalesce(part(3), F.lit(0)), F.coalesce(part(4), F.lit(0)),
         F.coalesce(part(5), F.lit(0)).cast("decimal(16,6)")))
 

@@ -18,7 +18,8 @@ def mime_raw(recipients, subject, body) -> Column:
     The subject is an RFC 2047 encoded word, the body is base64 with the usual
     76-character lines, and the ``To`` header is present only with recipients.
     """
-    to_line = F.when(_col(recipients).isNotNull(), F.concat(F.lit("To: "), _col(recipients), F.lit("\r\n"))).otherwise(F.lit(""))
+    one_line = F.translate(_col(recipients), "\r\n", "")  # a line break could add headers of its own
+    to_line = F.when(_col(recipients).isNotNull(), F.concat(F.lit("To: "), one_line, F.lit("\r\n"))).otherwise(F.lit(""))
     message = F.concat(
         F.lit('Content-Type: text/plain; charset="utf-8"\r\nMIME-Version: 1.0\r\nContent-Transfer-Encoding: base64\r\n'),
         to_line,

@@ -16,13 +16,17 @@ def clean_reply(c) -> Column:
     return py_strip(s)
 
 
+#: Follows the reply when it is parsed; it is read as the second value only if the reply is exactly one.
+_END = "end of the reply"
+
+
 def reply_json(cleaned) -> Column:
-    """The cleaned reply wrapped in ``[`` ``]`` and parsed as a variant (null when not JSON).
+    """The cleaned reply and an end mark, parsed together as one array (null when not JSON).
 
-    Wrapping turns trailing text after the object into a syntax error, so only a
-    reply that is exactly one JSON value survives.
+    The parser stops after the first complete value, so a reply that closes the
+    array itself loses the end mark.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(cleaned), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _col(cleaned), F.lit(f',"{_END}"]')))
 
 
 def reply_is_object(v, cleaned) -> Column:
@@ -32,7 +36,8 @@ def reply_is_object(v, cleaned) -> Column:
     """
     v = _col(v)
     return F.coalesce(
-        _col(cleaned).startswith("{") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 1),
+        _col(cleaned).startswith("{") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 2)
+        & (F.try_variant_get(v, "$[1]", "string") == _END),
         F.lit(False),
     )
 

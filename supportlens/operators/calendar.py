@@ -40,8 +40,9 @@ def calendar_candidates(times: DataFrame, events: DataFrame, window_minutes: int
         "_bucket", F.explode(F.sequence(F.floor(F.col("_s") / width), F.floor(F.greatest(F.col("_e"), F.col("_s")) / width))))
     mt = times.select("doc_id", "meeting_time").withColumn("_t", _seconds(F.col("meeting_time"))).withColumn(
         "_bucket", F.explode(F.sequence(F.floor((F.col("_t") - w) / width), F.floor((F.col("_t") + w) / width))))
+    reach = F.make_dt_interval(secs=F.lit(w))  # whole seconds only pick the bucket
     pairs = mt.join(ev, "_bucket").where(
-        (F.col("_s") < F.col("_t") + w) & (F.col("_e") > F.col("_t") - w)
+        (F.col("start_time") < F.col("meeting_time") + reach) & (F.col("_end") > F.col("meeting_time") - reach)
         & (F.col("_bucket") == F.floor(F.greatest(F.col("_t") - w, F.col("_s")) / width)))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("start_time", "event_id"))
     return pairs.select("doc_id", "event_id", "start_time").withColumn("rank", rank).where(F.col("rank") <= cap).select(

@@ -68,7 +68,7 @@ def sentiment_index(view: DataFrame) -> DataFrame:
 
 
 def avg_time_to_close(view: DataFrame) -> DataFrame:
-    hours = F.coalesce(F.sum("ttc_seconds") / F.count("ttc_seconds") / 3600.0, F.lit(0.0))
+    hours = F.coalesce(F.avg("ttc_seconds") / 3600.0, F.lit(0.0))
     return view.agg(hours.alias("avg_hours"), F.count("ttc_seconds").alias("timed_tickets")).select(
         "avg_hours",
         F.when(F.col("avg_hours") < HOURS_GOOD, "good").when(F.col("avg_hours") < HOURS_WARNING, "warning").otherwise("bad").alias("band"),

@@ -15,7 +15,7 @@ def scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, root: str) -> DataFrame:
-    return _current_labels(read_table(spark, root, "ticket_labels"))
+    return _current_labels(read_table(spark, root, "ticket_labels", missing_ok=True))
 
 
 def view(spark: SparkSession, root: str, with_percentile: bool = True) -> DataFrame:
@@ -30,7 +30,7 @@ def ticket_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Named catalogue products in file order."""
-    return _product_catalogue(read_table(spark, root, "products"))
+    return _product_catalogue(read_table(spark, root, "products", missing_ok=True))
 
 
 def current_labels(spark: SparkSession, root: str) -> DataFrame:
