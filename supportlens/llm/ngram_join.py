@@ -185,9 +185,8 @@ def _decide(n: int, percent: int, last: np.ndarray):
 
 
 def _reaches(percent: int, common: str, rest_a: str, rest_b: str) -> F.Column:
-    """Whether the n-grams after the last common one can still give the overlap that the sizes ask for."""
-    need = F.expr(f"{percent} * (size_a + size_b)")
-    return (100 + percent) * F.expr(f"{common} + least({rest_a}, {rest_b})") >= need
+    """Whether ``common`` n-grams and those in the rests can give the overlap that the sizes ask for."""
+    return F.expr(f"{100 + percent}L * ({common} + least({rest_a}, {rest_b})) >= {percent}L * (size_a + size_b)")
 
 
 def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,15 +256,19 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             break
         # A gram's hub is its first set in an order that changes with the round.
         order = F.col("key") if turn == 0 else F.xxhash64("key", F.lit(turn))
-        hubs = apart.groupBy("gram").agg(F.min_by(F.struct("key", "size", "component"), order).alias("hub"))
+        hubs = apart.groupBy("gram").agg(F.min_by(F.struct("key", "size", "place", "component"), order).alias("hub"))
         to_hub = apart.join(hubs, "gram").where("component != hub.component").select(
-            F.col("hub.key").alias("a"), F.col("key").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-        to_hub = to_hub.where(_reaches(percent, "0", "size_a", "size_b")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
+            F.col("hub.key").alias("a"), F.col("key").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"),
+            F.col("hub.place").alias("place_a"), F.col("place").alias("place_b"))
+        # Where a common n-gram stands bounds what the sets share before it and after it.
+        to_hub = to_hub.where(_reaches(percent, "least(place_a, place_b)", "size_a - place_a", "size_b - place_b")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
         best = possible(to_hub).groupBy("b").agg(F.max(F.struct("common", "a")).alias("best"))
         found = work.keep(found.union(links(best.select(F.col("best.a").alias("a"), "b"), f"star-{turn}")), f"found-{turn}")
 
     one, two = (apart.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "component")]) for side in "ab")
-    meet = one.join(two, "gram").where("key_a < key_b and component_a != component_b").where(_reaches(percent, "0", "size_a", "size_b"))
+    # The first n-gram that two similar sets share leaves enough of both behind it. Later ones need not form the pair again.
+    meet = one.join(two, "gram").where("key_a < key_b and component_a != component_b").where(
+        _reaches(percent, "0", "size_a - place_a", "size_b - place_b"))
     meet = meet.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").agg(
         F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
     meet = meet.where(_reaches(percent, "common", "size_a - last_a - 1", "size_b - last_b - 1"))
