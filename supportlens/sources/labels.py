@@ -29,3 +29,14 @@ def current_labels(ticket_labels: DataFrame) -> DataFrame:
     value_cols = ["labeled_at"] + schemas.LABEL_FIELDS
     latest = latest_per_key(ticket_labels, "ticket_id", ["labeled_at"], value_cols)
     return latest.select("ticket_id", "labeled_at", *[na_to_null(F.col(c)).alias(c) for c in schemas.LABEL_FIELDS])
+
+
+def labels_after_runs(earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current label row per ticket: that of its last run in ``stored``, else the latest of ``earlier``.
+
+    ``stored`` has the number of the run in ``run``. Later runs win whatever
+    their ``labeled_at``, and their labels stay as the model gave them.
+    """
+    columns = ["labeled_at"] + schemas.LABEL_FIELDS
+    rows = current_labels(earlier).withColumn("run", F.lit(0)).unionByName(stored.select("ticket_id", *columns, "run"))
+    return latest_per_key(rows, "ticket_id", ["run", "labeled_at"], columns)

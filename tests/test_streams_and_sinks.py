@@ -1,9 +1,11 @@
 """Restartable streams and rerunnable sinks: results equal the batch jobs, nothing is stored twice."""
 
+import datetime as dt
 import glob
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from supportlens.models import keyword_ticket_model
@@ -135,6 +137,30 @@ def test_batch_enrichment_resumes_without_repeating_calls(spark, data_dir, scrat
     assert distribution.count() > 0
 
 
+def test_stopped_enrichment_repeats_no_stored_call(spark, data_dir, scratch, monkeypatch):
+    root, store = f"{data_dir}/sf0.001", f"{scratch}/store"
+    append, done = ej._append_labels, []
+
+    def stops_at_the_second_chunk(*args):
+        if done:
+            raise KeyboardInterrupt
+        done.append(append(*args))
+
+    monkeypatch.setattr(ej, "_append_labels", stops_at_the_second_chunk)
+    with pytest.raises(KeyboardInterrupt):
+        ej.ticket_enrichment(spark, root, store=store, chunk_size=20, backoff=0.0)
+    monkeypatch.undo()
+    early = dt.datetime(2001, 1, 1)  # long before the earlier labels
+    table = ej.ticket_enrichment(spark, root, store=store, backoff=0.0, run_time=early)
+    replies = spark.read.parquet(f"{store}/replies")
+    assert replies.count() == replies.select("ticket_id").distinct().count() == replies.select("reply_id").distinct().count()
+    usable = tk.transcript_filter(scan(spark, root))
+    assert table.where(~en.finished_expr()).join(usable, "ticket_id", "left_semi").count() == 0
+    assert table.where(F.col("labeled_at") == F.lit(early)).count() > 0
+    assert spark.read.parquet(f"{store}/run_summary").orderBy(F.desc("run")).first()["total_rows"] == table.count()
+    assert spark.read.parquet(f"{store}/label_distribution").count() > 0
+
+
 def test_meeting_job_rerun_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     store = f"{scratch}/store"
