@@ -57,8 +57,18 @@ def dashboard_panels(v: DataFrame, meeting_log: DataFrame, n: int = 3) -> DataFr
     return out
 
 
+def _readable_log(log: DataFrame) -> DataFrame:
+    """``log``, or an empty one if its files can't be read: the other panels don't depend on it."""
+    try:
+        log.count()  # reads the files' footers only
+    except Exception as err:
+        if "FAILED_READ_FILE" not in str(err) and "CANNOT_READ_FILE_FOOTER" not in str(err):
+            raise
+        return log.sparkSession.createDataFrame([], log.schema)
+    return log
+
+
 def support_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """All support analytics for one view: KPIs, gauges, weekly series, rankings, requests and meetings."""
     v = view(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    log = read_table(spark, root, "meeting_log", missing_ok=True)
-    return dashboard_panels(v, log)
+    return dashboard_panels(v, _readable_log(read_table(spark, root, "meeting_log", missing_ok=True)))

@@ -4,11 +4,14 @@ import base64
 
 from pyspark.sql import functions as F
 
+from supportlens import schemas
 from supportlens.functions.dates import created_ts_expr
 from supportlens.functions.mime import mime_raw
 from supportlens.functions.replies import with_parsed_reply
 from supportlens.operators.calendar import calendar_candidates
+from supportlens.plans.dashboard import _readable_log
 from supportlens.plans.ticket_queries import product_catalogue
+from supportlens.sources.tables import read_table
 
 
 def test_a_sixtieth_second_is_no_time(spark):
@@ -37,3 +40,10 @@ def test_parts_of_seconds_count_at_the_window_edge(spark):
 
 def test_an_absent_catalogue_is_empty(spark, scratch):
     assert product_catalogue(spark, scratch).select(F.count("*")).first()[0] == 0
+
+
+def test_an_unreadable_meeting_log_is_empty_for_the_dashboard(spark, scratch):
+    with open(f"{scratch}/meeting_log.parquet", "w") as file:
+        file.write("this is no Parquet file, on purpose")
+    log = _readable_log(read_table(spark, scratch, "meeting_log"))
+    assert log.count() == 0 and log.schema == schemas.TABLES["meeting_log"]
