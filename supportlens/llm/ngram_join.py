@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -35,7 +35,7 @@ FREQUENT_IN_PARTITION = 6
 ORDERED_LAST = 100_000
 #: Rounds that compare each set with one hub. More rounds leave fewer pairs to form; the result is the same.
 STAR_ROUNDS = 3
-#: Bits of the parity sketch that rules out most pairs without their texts.
+#: Least bits of the parity sketch that rules out most pairs without their texts; larger sets have more.
 SKETCH_BITS = 1024
 
 
@@ -44,8 +44,13 @@ def _set_key(grams: np.ndarray) -> int:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` buckets, whether an odd number of n-grams falls into it, as 64-bit words."""
-    odd = np.bincount((grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """For each bucket, whether an odd number of n-grams falls into it, as 64-bit words.
+
+    The number of buckets is a power of two above the set's size, so that
+    sketches of long texts tell them apart as well as those of short ones.
+    """
+    buckets = max(SKETCH_BITS, 1 << len(grams).bit_length())
+    odd = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -184,7 +189,22 @@ def _decide(n: int, percent: int, last: np.ndarray):
     return decide
 
 
-def _reaches(percent: int, common: str, rest_a: str, rest_b: str) -> F.Column:
+def _xor(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+
+def _parity_differences() -> Column:
+    """Buckets in which ``parity_a`` and ``parity_b`` differ; the longer is first folded to the length of the shorter.
+
+    Null if one is more than twice as long as the other.
+    """
+    words = F.least(F.size("parity_a"), F.size("parity_b"))
+    a, b = (F.when(F.size(p) == words, F.col(p)).when(F.size(p) == 2 * words, _xor(F.slice(p, 1, words), F.slice(p, words + 1, words)))
+            for p in ("parity_a", "parity_b"))
+    return F.aggregate(_xor(a, b), F.lit(0), lambda total, x: total + F.bit_count(x))
+
+
+def _reaches(percent: int, common: str, rest_a: str, rest_b: str) -> Column:
     """Whether ``common`` n-grams and those in the rests can give the overlap that the sizes ask for."""
     return F.expr(f"{100 + percent}L * ({common} + least({rest_a}, {rest_b})) >= {percent}L * (size_a + size_b)")
 
@@ -226,8 +246,8 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         """``pairs`` (a, b, size_a, size_b, ...) whose sketches don't rule them out: sets differ at least where parities do."""
         for side in "ab":
             pairs = pairs.join(sketches.select(F.col("key").alias(side), F.col("parity").alias(f"parity_{side}")), side)
-        differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-        return pairs.where((100 + percent) * differ <= (100 - percent) * F.expr("size_a + size_b")).drop("parity_a", "parity_b")
+        fits = (100 + percent) * _parity_differences() <= (100 - percent) * F.expr("size_a + size_b")
+        return pairs.where(F.coalesce(fits, F.lit(True))).drop("parity_a", "parity_b")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones among distinct ``pairs`` (a, b)."""

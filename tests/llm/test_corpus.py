@@ -72,6 +72,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected
 
 
+def test_near_duplicates_of_long_texts(spark):
+    """Sizes on both sides of a power of two, where sketches differ in length, and pairs just above and below the limit."""
+    words = [f"w{i}" for i in range(9000)]
+    texts = {1: words[:2040], 2: words[:2100], 3: words[200:2250], 4: words[3000:7000], 5: words[3300:7300], 6: words[3000:6000] + words[8000:],
+             7: words[2500:3400]}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similarity_groups(rows, n=4, percent=85).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7}
+
+
 def test_trie_matches_agree_with_sets():
     random = np.random.default_rng(3)
     sets = [np.unique(random.integers(0, 60, size)).astype(np.uint64) for size in random.integers(1, 80, 60)]
