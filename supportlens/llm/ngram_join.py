@@ -237,8 +237,10 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     marked = work.keep(repeated_fingerprints(prefixes.select(short.alias("fingerprint")), work), "marked")
     again = prefixes.withColumn("fingerprint", short).join(broadcast_if_small(marked, 16), "fingerprint", "left_semi").drop("fingerprint")
     again = work.keep(again, "again")
+    work.drop("messages", "marked", "prefixes")
     several = again.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     shared = work.keep(again.join(several.select("gram"), "gram", "left_semi"), "shared")
+    work.drop("again")
     sketches = described.where("gram is null").join(shared.select("key").distinct(), "key", "left_semi")
     sketches = work.keep(sketches.groupBy("key").agg(F.first("parity").alias("parity")), "sketches")
 
@@ -261,17 +263,23 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         both = pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
             found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         similar = both.select("a", "b", "text_a", "text_b").mapInArrow(_decide(n, percent, last), "a bigint, b bigint")
-        return work.keep(similar, f"{name}-links")
+        similar = work.keep(similar, f"{name}-links")
+        work.drop(*[f"{name}-{part}" for part in ("pairs", "wanted", "ids", "texts")])
+        return similar
 
     found = rows.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    apart = shared.withColumn("component", F.col("key"))
+    apart, apart_name = shared.withColumn("component", F.col("key")), "shared"
     for turn in range(STAR_ROUNDS + 1):
         if turn:
             grouped = connected_components(found, work, f"star-{turn}").withColumnRenamed("node", "key")
-            placed = shared.join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
+            # Groups only grow, so n-grams that one group holds alone need no further look.
+            placed = apart.drop("component").join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
             placed = work.keep(placed, f"placed-{turn}")
+            work.drop(apart_name)
             mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            apart = work.keep(placed.join(mixed.select("gram"), "gram", "left_semi"), f"apart-{turn}")
+            apart_name = f"apart-{turn}"
+            apart = work.keep(placed.join(mixed.select("gram"), "gram", "left_semi"), apart_name)
+            work.drop(f"placed-{turn}")
         if turn == STAR_ROUNDS:
             break
         # A gram's hub is its first set in an order that changes with the round.
@@ -293,6 +301,7 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
     meet = meet.where(_reaches(percent, "common", "size_a - last_a - 1", "size_b - last_b - 1"))
     rest = links(possible(meet).select("a", "b"), "rest")
+    work.drop(apart_name, "sketches")
 
     groups = connected_components(found.union(rest), work, "all").withColumnRenamed("node", "key")
     smallest = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("low"))

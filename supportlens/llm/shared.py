@@ -18,13 +18,22 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.folder = scratch_folder(spark, purpose)
+        self.written: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return it as read back from the shared folder."""
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
+        self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete tables that ``keep`` wrote here and that no later step reads."""
+        for name in names:
+            self.written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def broadcast_if_small(df: DataFrame, row_bytes: int = 64) -> DataFrame:
     """Mark a written table for broadcasting if its row count proves it small; else leave it as it is."""
