@@ -17,7 +17,7 @@ from supportlens import schemas
 from supportlens.plans import meeting_jobs as mj
 from supportlens.sources import meetings as ms
 from supportlens.sources.sinks import read_or_empty
-from supportlens.streaming.common import batch_done, read_batches, run_available, table_glob
+from supportlens.streaming.common import batch_done, read_batches, run_available, stream_table, table_glob
 
 
 class IncrementalMeetings:
@@ -55,10 +55,11 @@ class IncrementalMeetings:
         return read_or_empty(self.spark, f"{self.store}/meeting_log", schemas.MEETING_LOG)
 
 
-def run_incremental_meetings(spark: SparkSession, docs_source: str, job: IncrementalMeetings) -> DataFrame:
+def run_incremental_meetings(spark: SparkSession, docs_source: str, job: IncrementalMeetings,
+                             batch_bytes: int = 16 << 20) -> DataFrame:
     """Retry unlogged landed documents, then consume the document stream; all log rows this job added."""
     job.retry_unlogged()
-    stream = spark.readStream.schema(schemas.MEETING_DOCS).option("maxFilesPerTrigger", 1).parquet(docs_source)
+    stream = stream_table(spark, docs_source, schemas.MEETING_DOCS, batch_bytes)
     run_available(stream.writeStream.foreachBatch(job.apply_batch), f"{job.work}/checkpoint")
     return job.new_log_rows()
 

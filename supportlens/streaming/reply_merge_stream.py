@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from supportlens import schemas
 from supportlens.operators import enrichment as en
-from supportlens.streaming.common import read_batches, run_available, table_glob
+from supportlens.streaming.common import read_batches, run_available, stream_table, table_glob
 
 BATCH_ROWS = schemas.struct_of(*[(c, schemas.TS if c == "labeled_at" else (schemas.T.DoubleType() if c == "speed_percentile_score" else schemas.S))
                                for c in schemas.ENRICHED_LABEL_COLUMNS])
 
 
 def run_reply_merge_stream(spark: SparkSession, replies_source: str, start_labels: DataFrame, percentiles: DataFrame,
-                           work: str) -> DataFrame:
+                           work: str,
+                           batch_bytes: int = 1 << 30) -> DataFrame:
     """Consume the reply stream to its current end; the merged enriched table."""
     # The percentile table is fixed once per run instead of being re-ranked in every micro-batch.
     percentiles = percentiles.select("ticket_id", "speed_percentile_score").checkpoint(eager=True)
-    stream = spark.readStream.schema(schemas.REPLY_LOG).option("maxFilesPerTrigger", 1).parquet(replies_source)
+    stream = stream_table(spark, replies_source, schemas.REPLY_LOG, batch_bytes)
     finals = stream.groupBy("ticket_id").agg(
         F.max_by(F.struct("reply_id", "requested_at", "reply", "error"), F.struct("attempt", "requested_at", "reply_id")).alias("_f"))
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from supportlens import schemas
 from supportlens.operators.tickets import feature_flag_expr, ticket_weeks
-from supportlens.streaming.common import read_batches, run_available, table_glob
+from supportlens.streaming.common import read_batches, run_available, stream_table, table_glob
 
 _EPOCH = "1970-01-01 00:00:00"
 _FLAGS = ["feature_request", "low_product_quality", "low_experience"]
@@ -63,7 +63,8 @@ def weekly_from_deltas(deltas: DataFrame) -> DataFrame:
     return summed.where(F.col("total_tickets") > 0)
 
 
-def run_weekly_kpis_stream(spark: SparkSession, labels_source: str, ticket_scan: DataFrame, work: str) -> DataFrame:
+def run_weekly_kpis_stream(spark: SparkSession, labels_source: str, ticket_scan: DataFrame, work: str,
+                           batch_bytes: int = 1 << 30) -> DataFrame:
     """Consume the label stream at ``labels_source`` to its current end; the weekly counts.
 
     ``work`` keeps the stream checkpoint and the delta tables; rerunning with
@@ -71,7 +72,7 @@ def run_weekly_kpis_stream(spark: SparkSession, labels_source: str, ticket_scan:
     """
     # The narrow ticket-week table is fixed once per run; each micro-batch joins its few deltas to it.
     weeks = ticket_weeks(ticket_scan).where(F.col("week").isNotNull()).select("ticket_id", "week").checkpoint(eager=True)
-    stream = spark.readStream.schema(schemas.TICKET_LABELS).option("maxFilesPerTrigger", 1).parquet(labels_source)
+    stream = stream_table(spark, labels_source, schemas.TICKET_LABELS, batch_bytes)
     deltas = label_flags(stream).groupBy("ticket_id").applyInPandasWithState(
         latest_label_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
