@@ -2,8 +2,8 @@
 
 Every shard of documents gets a suffix array over its words. Every suffix of
 every benchmark item is binary-searched in it, one word deeper at a time, which
-gives the longest verbatim match of the suffix and all places where a window of
-the item occurs.
+gives all places where a window of the item occurs and, for every place in the
+texts, the longest verbatim match that starts there.
 """
 
 from __future__ import annotations
@@ -90,8 +90,16 @@ def _narrow(codes: np.ndarray, order: np.ndarray, lo: np.ndarray, hi: np.ndarray
     return lo
 
 
+def _places(order: np.ndarray, lo: np.ndarray, hi: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in the distinct slot ranges [lo, hi), each with the first suffix that has its range."""
+    slots, first = np.unique(lo, return_index=True)
+    count = (hi - lo)[first]
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return order[np.repeat(slots, count) + within], np.repeat(suffixes[first], count)
+
+
 def search(codes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Occurrences of windows, then the longest match of each item suffix and one place of it.
+    """Occurrences of windows, then the longest match that starts at each place and the first item suffix that has it.
 
     The first array has rows (start, length, suffix): each distinct window is
     listed with the first item suffix that has it; the second maps every suffix
@@ -102,28 +110,28 @@ def search(codes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.
     order = suffix_array(codes, depth)
     live = np.arange(len(items.codes))
     lo, hi = np.zeros(len(live), np.int64), np.full(len(live), len(order))
-    longest, place = np.zeros(len(live), np.int64), np.zeros(len(live), np.int64)
+    longest, source = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
     same = np.full(len(live), -1)
     found = []
     known = 0
     while len(live) and len(order):
-        want = items.codes[live + known]
+        # -1 is no word of any text, so an item matches nothing beyond its end.
+        want = np.where(live + known < items.ends[live], items.codes[np.minimum(live + known, len(items.codes) - 1)], -1)
         left = _narrow(codes, order, lo, hi, known, want, right=False)
         right = _narrow(codes, order, left, hi, known, want, right=True)
+        # Places that this word rules out have their longest match now, unless another suffix goes on with them.
+        shrunk = (right - left < hi - lo) & (known > 0)
+        at, suffix = _places(order, lo[shrunk], hi[shrunk], live[shrunk])
+        longest[at], source[at] = known, suffix
         there = right > left
         live, lo, hi, known = live[there], left[there], right[there], known + 1
-        longest[live], place[live] = known, order[lo]
         whole = items.window[live] == known
         if whole.any():
-            slots, first, index = np.unique(lo[whole], return_index=True, return_inverse=True)
-            suffix, count = live[whole][first], (hi - lo)[whole][first]
-            same[live[whole]] = suffix[index]
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            starts = order[np.repeat(slots, count) + within]
-            found.append(np.stack([starts, np.full(len(starts), known), np.repeat(suffix, count)]))
-        more = live + known < items.ends[live]
-        live, lo, hi = live[more], lo[more], hi[more]
-    return np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64), same, longest, place
+            _, first, index = np.unique(lo[whole], return_index=True, return_inverse=True)
+            same[live[whole]] = live[whole][first][index]
+            starts, suffix = _places(order, lo[whole], hi[whole], live[whole])
+            found.append(np.stack([starts, np.full(len(starts), known), suffix]))
+    return np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64), same, longest, source
 
 
 def match_shard(texts: pa.Array, earlier: list[dict | None], items: Items) -> list[dict]:
@@ -136,7 +144,7 @@ def match_shard(texts: pa.Array, earlier: list[dict | None], items: Items) -> li
     text_of = np.repeat(np.arange(len(sizes)), sizes)
     spaced = np.zeros(int(shifted[-1]) + 1, np.int64)
     spaced[np.arange(len(codes)) + text_of] = codes
-    (starts, lengths, suffixes), same, longest, place = search(spaced, items)
+    (starts, lengths, suffixes), same, longest, source = search(spaced, items)
 
     change = np.bincount(starts, minlength=len(spaced) + 1) - np.bincount(starts + lengths, minlength=len(spaced) + 1)
     hit = np.cumsum(change) > 0
@@ -149,24 +157,22 @@ def match_shard(texts: pa.Array, earlier: list[dict | None], items: Items) -> li
         owners = np.searchsorted(shifted, starts, side="right") - 1
         for text, suffix in np.unique(np.stack([owners, suffixes], axis=1), axis=0):
             item_sets.setdefault(int(text), set()).update(by_first[int(suffix)])
-    best: dict[int, tuple[int, int]] = {}
-    for suffix in np.flatnonzero(longest):
-        text = int(np.searchsorted(shifted, place[suffix], side="right") - 1)
-        best[text] = max(best.get(text, (0, 0)), (int(longest[suffix]), -int(suffix)))
 
     results = []
     for i, before in enumerate(earlier):
         marks = hit[shifted[i]:shifted[i] + sizes[i]]
         ids = item_sets.get(i, set())
-        length, suffix = best.get(i, (0, 0))
-        at = int(place[-suffix] - shifted[i]) if length else None
-        item = items.ids[items.owner[-suffix]] if length else None
+        reach = longest[shifted[i]:shifted[i + 1]]
+        at = int(np.argmax(reach))
+        length = int(reach[at])
+        at, item = (at, items.ids[items.owner[source[shifted[i] + at]]]) if length else (None, None)
         if before:
             if before["hit_words"]:
                 marks = marks | np.unpackbits(np.frombuffer(before["hit_words"], np.uint8))[:sizes[i]].astype(bool)
             ids = ids | set(before["items"])
-            if before["longest"] >= length:
-                length, at, item = before["longest"], before["longest_at"], before["longest_item"]
+            other = before["longest"], before["longest_at"], before["longest_item"]
+            if other[0] and (-other[0], *other[1:]) < (-length, at, item):
+                length, at, item = other
         n_hit = int(marks.sum())
         results.append({"n_words": int(sizes[i]), "n_hit": n_hit, "hit_words": np.packbits(marks).tobytes() if n_hit else b"",
                         "items": sorted(ids), "longest": length, "longest_at": at, "longest_item": item})
@@ -197,9 +203,9 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, into: str, win
     words is one window. ``n_hit`` counts the words inside any occurrence of a
     window, ``items`` lists the ids of the items whose windows occur (as strings;
     a null id is an empty string), and ``longest``, ``longest_at`` and
-    ``longest_item`` give the longest verbatim match that some item suffix has
-    in the text's shard (0 if its best place lies elsewhere). Null texts have no
-    words; an empty benchmark hits nothing.
+    ``longest_item`` give the text's longest run of words that some item has too,
+    the first such run and the first such item if there are several. Null texts
+    have no words; an empty benchmark hits nothing.
 
     The benchmark reaches the executors in blocks of bounded size; each further
     block adds to the results of those before it.

@@ -103,6 +103,25 @@ def test_benchmark_matches(spark, docs, monkeypatch, block):
     assert decontamination.drop_contaminated(docs, items).columns == docs.columns
 
 
+@pytest.mark.parametrize("block", [16 << 20, 40])
+def test_longest_benchmark_match_of_every_text(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+    items = [("a", BASE[:200]), ("b", "x y z x y"), ("c", "x y z x y"), ("d", "")]
+    quotes = [BASE, f"see {BASE}", f"z x y, z {BASE[50:120]}", "y z x", "x y z x y", "none", "", "word3 y"]
+
+    def longest(text):
+        words = text.replace(",", "").split()
+        runs = [(start - end, start, item) for start in range(len(words)) for end in range(start + 1, len(words) + 1) for item, held in items
+                if f" {' '.join(words[start:end])} " in f" {held} "]
+        return (-min(runs)[0], *min(runs)[1:]) if runs else (0, None, None)
+
+    docs = spark.createDataFrame(list(enumerate(quotes)), "doc_id int, text string").coalesce(1)
+    matched = decontamination.with_benchmark_matches(docs, spark.createDataFrame(items, "item_id string, text string"), "m")
+    found = {r.doc_id: (r.m.longest, r.m.longest_at, r.m.longest_item) for r in matched.collect()}
+    assert found == {i: longest(text) for i, text in enumerate(quotes)}
+    assert found[0][0] == found[1][0] > 13
+
+
 def test_repeated_lines_stay_once(docs):
     found = {r.doc_id: r.clean for r in line_dedup.without_repeated_lines(docs, "clean").collect()}
     assert found[8].text == "own text of eight" and found[9].text == "own text of nine"
