@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supportlens.llm.shared import fresh_name
+from supportlens.llm.shared import Workspace, fresh_name
 from supportlens.llm.words import ALPHANUMERIC, split_words, text_slices
 
 #: Benchmark text is sent to the executors in blocks of about this many characters.
@@ -208,7 +208,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, into: str, win
     have no words; an empty benchmark hits nothing.
 
     The benchmark reaches the executors in blocks of bounded size; each further
-    block adds to the results of those before it.
+    block adds to the results of those before it. Between two blocks the rows are
+    written to the shared folder, so that nothing holds more than one block.
     """
     chars = F.coalesce(F.length(item_text_col), F.lit(0))
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"),
@@ -216,7 +217,11 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, into: str, win
     blocks = 1 + (items.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS
     items = items.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     result = docs.withColumn(into, F.lit(None).cast(_RESULT))
+    work = Workspace(docs.sparkSession, "benchmark-matches") if blocks > 1 else None
     for block in range(blocks):
+        if block:
+            result = work.keep(result, f"block_{block}")
+            work.drop(*work.written - {f"block_{block}"})
         rows = items.where(F.col("block") == block).orderBy("id", "text").collect()
         index = index_items([r["id"] for r in rows], [r["text"] for r in rows], window)
         result = result.withColumn(into, _matcher(index)(F.col(text_col), F.col(into)))

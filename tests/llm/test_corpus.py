@@ -122,6 +122,16 @@ def test_longest_benchmark_match_of_every_text(spark, monkeypatch, block):
     assert found[0][0] == found[1][0] > 13
 
 
+def test_tasks_receive_one_block_of_the_benchmark(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 20)
+    sent = []
+    monkeypatch.setattr(decontamination, "_matcher", lambda items, make=decontamination._matcher: sent.append(items) or make(items))
+    items = spark.createDataFrame([(i, f"word{i} word{i + 1}") for i in range(12)], "item_id int, text string")
+    matched = decontamination.with_benchmark_matches(docs, items, "m")
+    assert len(sent) > 3 and matched._jdf.queryExecution().optimizedPlan().toString().count("match(") == 1
+    assert {r.doc_id: len(r.m["items"]) for r in matched.collect()}[1] == 12
+
+
 def test_repeated_lines_stay_once(docs):
     found = {r.doc_id: r.clean for r in line_dedup.without_repeated_lines(docs, "clean").collect()}
     assert found[8].text == "own text of eight" and found[9].text == "own text of nine"
