@@ -7,6 +7,7 @@ may be accepted is decided over all candidates, so that false finds stay rare.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +33,18 @@ KINDS = (
 )
 CANDIDATE = Kind("random", r"[A-Za-z0-9+/_-]{20,}")
 
+_BASE16 = "0123456789abcdef"
+_BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Chance that two characters of ordinary text are equal; in a uniform alphabet it is one in its size.
 TEXT_COINCIDENCE = 0.09
+#: The same for words of one case with digits, which are told from base 36 by their digits as well.
+WORD_COINCIDENCE = 0.065
+#: Chance that a letter of ordinary text is one of A to F (0.32 in English, 0.39 in Spanish).
+TEXT_HEX_LETTER = 0.4
+#: Chance that a letter follows a digit, or a digit a letter, in ordinary strings such as summerphotos2024.
+TEXT_DIGIT_TURN = 0.1
 #: A test rejects randomness beyond this many standard deviations.
 REJECTED = 3.0
 #: P-values are counted in steps of a tenth of a power of ten, down to 1e-40.
@@ -73,19 +82,27 @@ def _tail(z: Column) -> Column:
 def evidence(value: Column) -> Column:
     """How unlikely an ordinary string of this length would look as random as ``value``, as -log10 p.
 
-    The encoding is inferred from the characters: hexadecimal, base 32 or base
-    64, each with at least one digit. Null where none fits, or where the
-    chi-squared test of uniformity, the runs test or the serial correlation
-    rejects a random string in it.
+    The encoding is inferred from the characters: hexadecimal, base 32, letters
+    of one case with digits (base 36) or base 64, each with at least one digit.
+    Null where none fits; 0 where the chi-squared test of uniformity, the runs
+    test or the serial correlation rejects a random string in it. Otherwise
+    hexadecimal strings are measured by how rarely all letters of ordinary text
+    are among A to F, the others by how rarely it repeats characters so little,
+    and base 36 also by how often letters and digits take turns.
     """
     plain = F.translate(value, "-_", "+/")
     has_digit = value.rlike("[0-9]")
-    alphabet = (F.when(has_digit & value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit("0123456789abcdef"))
+    alphabet = (F.when(has_digit & value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(_BASE16))
                 .when(has_digit & value.rlike("^[A-Z2-7]+$"), F.lit(_BASE32))
+                .when(has_digit & value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), F.lit(_BASE36))
                 .when(has_digit & value.rlike("[a-z]") & value.rlike("[A-Z]"), F.lit(_BASE64)))
-    plain = F.when(F.length(alphabet) == 16, F.lower(plain)).otherwise(plain)
+    plain = F.when(alphabet.isin(_BASE16, _BASE36), F.lower(plain)).otherwise(plain)
     codes = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1)
 
+    def changes(bits: Column) -> Column:
+        return F.aggregate(F.zip_with(bits, F.slice(bits, 2, F.size(bits)), lambda a, b: F.coalesce((a != b).cast("int"), F.lit(0))),
+                           F.lit(0), lambda total, one: total + one)
+
     def tests(x: Column) -> Column:
         n, size, codes = x["n"], x["size"], x["codes"]
         free = size - 1
@@ -95,16 +112,24 @@ def evidence(value: Column) -> Column:
         uniform = (F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         upper = F.transform(codes, lambda code: (2 * code >= size).cast("int"))
         high = F.aggregate(upper, F.lit(0), lambda total, one: total + one).cast("double")
-        turns = F.aggregate(F.zip_with(upper, F.slice(upper, 2, F.size(upper)), lambda a, b: F.coalesce((a != b).cast("int"), F.lit(0))),
-                            F.lit(0), lambda total, one: total + one)
         both = 2 * high * (n - high)
-        runs = (turns - both / n) / F.sqrt(F.greatest(F.lit(0.01), both * (both - n) / (n * n * (n - 1))))
+        runs = (changes(upper) - both / n) / F.sqrt(F.greatest(F.lit(0.01), both * (both - n) / (n * n * (n - 1))))
         middle, variance = (size - 1) / 2, (size * size - 1) / 12
         products = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce((a - middle) * (b - middle), F.lit(0.0)))
         serial = F.aggregate(products, F.lit(0.0), lambda total, one: total + one) / (variance * F.sqrt(n))
-        excess = n * (size * TEXT_COINCIDENCE - 1)
-        ordinary = (free + excess - chi) / F.sqrt(2 * (free + 2 * excess))
-        return F.when((uniform < REJECTED) & (F.abs(runs) < REJECTED) & (F.abs(serial) < REJECTED), _tail(ordinary))
+
+        def few_repeats(coincidence: float) -> Column:
+            excess = n * (size * coincidence - 1)
+            return _tail((free + excess - chi) / F.sqrt(2 * (free + 2 * excess)))
+
+        hex_letters = -math.log10(TEXT_HEX_LETTER) * F.size(F.filter(codes, lambda code: code >= 10))
+        # The Chernoff bound of so many turns, joined with the repeats by Fisher's method.
+        turns = F.greatest(F.lit(TEXT_DIGIT_TURN), changes(F.transform(codes, lambda code: code < 10)) / (n - 1))
+        rest = F.greatest(F.lit(1e-9), 1 - turns)
+        joint = few_repeats(WORD_COINCIDENCE) + (n - 1) * (turns * F.log10(turns / TEXT_DIGIT_TURN) + rest * F.log10(rest / (1 - TEXT_DIGIT_TURN)))
+        found = (F.when(size == 16, hex_letters).when(size == 36, joint - F.log10(1 + math.log(10) * joint))
+                 .otherwise(few_repeats(TEXT_COINCIDENCE)))
+        return F.when((uniform < REJECTED) & (F.abs(runs) < REJECTED) & (F.abs(serial) < REJECTED), found).otherwise(0.0)
 
     # One element, so that the codes are worked out once for all tests.
     inputs = F.array(F.struct(F.length(value).cast("double").alias("n"), F.length(alphabet).cast("double").alias("size"), codes.alias("codes")))
@@ -114,12 +139,13 @@ def evidence(value: Column) -> Column:
 def accepted_evidence(candidates: DataFrame, false_share: float) -> float:
     """The least evidence at which at most ``false_share`` of the accepted strings are expected to be false.
 
-    Counts of all candidates' evidence in fixed steps stand for the sorted list
-    of p-values in the Benjamini-Hochberg rule. Longer strings can give stronger
-    evidence, so short ones pass only where the text holds few candidates.
+    Counts of the tested candidates' evidence in fixed steps stand for the sorted
+    list of p-values in the Benjamini-Hochberg rule; strings without evidence
+    were not tested and don't count. Longer strings can give stronger
+    evidence, so short ones pass only where few ordinary strings were tested.
     """
-    step = F.least(F.lit(STEPS), F.floor(10 * F.coalesce("evidence", F.lit(0.0)))).cast("int")
-    counts = candidates.groupBy(step.alias("step")).agg(F.count("*").alias("n"))
+    step = F.least(F.lit(STEPS), F.floor(10 * F.col("evidence"))).cast("int")
+    counts = candidates.where("evidence is not null").groupBy(step.alias("step")).agg(F.count("*").alias("n"))
     # At most STEPS + 1 rows, whatever the number of candidates.
     beyond = F.sum("n").over(Window.orderBy(F.desc("step")))
     everything = F.sum("n").over(Window.partitionBy())

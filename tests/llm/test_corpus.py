@@ -169,6 +169,19 @@ def test_secret_spans(spark):
     assert spans == {1: [("assign", 'token: "abcdef123'), ("access", "AKIA" + "A1" * 8), ("hex", "0f" * 12)], 2: []}
 
 
+def test_random_keys_of_every_encoding(spark):
+    random = np.random.default_rng(5)
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = {"0123456789ABCDEF": 32, lower.upper() + "234567": 32, "0123456789" + lower: 24, "0123456789" + lower.upper(): 32,
+                 "0123456789+/" + lower + lower.upper(): 20}
+    # Invented keys, drawn at random for this test.
+    keys = ["".join(random.choice(list(alphabet), length)) for alphabet, length in alphabets.items()]
+    ordinary = ["summerholidayphotos2024", "THEQUARTERLYREPORTOF2023", "20240131235959000000", "-" * 40, "usr/share/doc/packages/readme"]
+    rows = list(enumerate(keys + ordinary + ["-" * 30] * 3000))
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id int, text string")).where("size(spans) > 0").collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found} == {i: [("random", 0, len(key))] for i, key in enumerate(keys)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [url_reputation.Rule("allow", "org", "/"), url_reputation.Rule("block", "a.org", "/x")]
     pages = spark.createDataFrame([(1, "http://B.A.org/x1?q"), (2, "http://a.org/y"), (3, None), (4, "http://aa.org")], "page_id int, url string")
