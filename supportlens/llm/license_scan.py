@@ -4,15 +4,17 @@ All rolling word pairs of the texts are joined to their positions in known
 phrases and notices. A passage that follows a template keeps the difference
 between its own and the template's position, its diagonal; so pairs vote for
 diagonals, neighbouring diagonals are merged, and the spans are verified by how
-much of the template they hold.
+much of the template they hold. Licences of one family have nearly the same
+notice, so of overlapping spans the one with the most votes stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,19 +32,25 @@ PHRASES = (
     Template("cc-by", "cc by", True),
     Template("mit", "mit license", True),
 )
+_GNU_NAMES = (("gpl", "general"), ("lgpl", "lesser general"), ("lgpl", "library general"), ("agpl", "affero general"))
+_CC_TERMS = {"nc": ("noncommercial", "non commercial"), "sa": ("sharealike", "share alike"),
+             "nd": ("noderivatives", "noderivs", "no derivatives", "no derivative works")}
+_CC_LICENSES = (("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd"))
 #: Openings of common licence notices, as their authors publish them for use in files.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                     "documentation files to deal in the software without restriction"),
     Template("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-                    "license as published by the free software foundation"),
+    *(Template(label, f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {name} public "
+                      "license as published by the free software foundation")
+      for work in ("program", "library") for label, name in _GNU_NAMES),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
                     "following conditions are met"),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
     Template("cc-by", "this work is licensed under a creative commons attribution"),
-    Template("cc-by-sa", "licensed under cc by sa"),
-    Template("cc-by-nc", "licensed under cc by nc"),
+    *(Template("-".join(("cc-by", *terms)), " ".join(("this work is licensed under a creative commons attribution", *spelling)))
+      for terms in _CC_LICENSES for spelling in product(*(_CC_TERMS[term] for term in terms))),
+    *(Template("-".join(("cc-by", *terms)), " ".join(("licensed under cc by", *terms))) for terms in _CC_LICENSES),
     Template("all-rights-reserved", "all rights reserved no part of this publication may be reproduced"),
 )
 
@@ -57,6 +65,21 @@ def _pairs_of(templates: Sequence[Template]) -> list[tuple]:
     return rows
 
 
+def _without_overlaps(notices: Column) -> Column:
+    """The notices by place, without those that share words with one of more votes (or of as many and a higher score)."""
+    ranked = F.array_sort(F.transform(notices, lambda n: F.struct(
+        (-n["votes"]).alias("votes"), (-n["score"]).alias("score"), n["first_word"].alias("first_word"), n["last_word"].alias("last_word"),
+        n["label"].alias("label"))))
+
+    def add(kept: Column, n: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["first_word"] < n["last_word"]) & (n["first_word"] < k["last_word"]))
+        notice = F.struct(n["first_word"].alias("first_word"), n["last_word"].alias("last_word"), n["label"].alias("label"), (-n["score"]).alias("score"))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(notice)))
+
+    none = F.array().cast("array<struct<first_word:int,last_word:int,label:string,score:double>>")
+    return F.array_sort(F.aggregate(ranked, none, add))
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES, drift: int = 3, share: float = 0.6, least: int = 4,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with the licence templates its whole text holds.
@@ -65,7 +88,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     text; null texts have none. ``phrases`` has (label, word) for each place where
     a phrase stands; ``notices`` has (label, first_word, last_word, score) for each
     passage that holds at least ``share`` of a notice's word pairs and ``least`` of them, in order, with
-    up to ``drift`` words inserted or left out at a time. Repeated rows are scanned
+    up to ``drift`` words inserted or left out at a time; of passages that overlap,
+    only the one with the most word pairs counts. Repeated rows are scanned
     each on their own; an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -99,6 +123,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
         F.first("doc_id").alias("doc_id"),
         F.max(F.when(F.col("template") == -1, F.col("first"))).cast("bigint").alias("n_words"),
         F.array_sort(F.collect_list(F.when(F.col("phrase"), F.struct(F.col("first").alias("word"), "label")))).alias("phrases"),
-        F.array_sort(F.collect_list(F.when(whole, F.struct(
-            F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"), "label", held.alias("score"))))).alias("notices"),
-    ).drop("row")
+        F.collect_list(F.when(whole, F.struct(
+            "votes", held.alias("score"), F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"), "label"))).alias("notices"),
+    ).withColumn("notices", _without_overlaps(F.col("notices"))).drop("row")

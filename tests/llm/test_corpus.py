@@ -161,6 +161,23 @@ def test_license_places_and_notices(spark):
     assert [n.label for n in found[3].notices] == ["bsd"]
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+           "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = [
+        ("gpl", gnu.format("program", "General")), ("gpl", gnu.format("library", "General")), ("lgpl", gnu.format("library", "Lesser General")),
+        ("lgpl", gnu.format("program", "Lesser General")), ("agpl", gnu.format("program", "Affero General")),
+        ("cc-by", cc.format("")), ("cc-by-nc", cc.format("-NonCommercial")), ("cc-by-sa", cc.format("-Share Alike")),
+        ("cc-by-nd", cc.format("-NoDerivatives")), ("cc-by-nc-sa", cc.format("-NonCommercial-ShareAlike")),
+        ("cc-by-nc-nd", cc.format("-Non-Commercial-NoDerivs")), ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+        ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."), ("agpl,cc-by-sa", gnu.format("program", "Affero General") + cc.format("-ShareAlike")),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: ",".join(n.label for n in r.notices) for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: labels for i, (labels, _) in enumerate(texts)}
+
+
 def test_secret_spans(spark):
     # Invented credentials.
     text = 'é token: "abcdef123" AKIA' + "A1" * 8 + " secret=abc " + "0f" * 12
