@@ -151,6 +151,15 @@ def test_mix_reaches_targets(spark):
     assert mixed.select(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0] == report.taken.sum()
 
 
+def test_mix_follows_the_preference(spark):
+    rows = [(i, "one two three", "small" if i % 4 else "big", 1.0 + i // 4 % 2) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, liked double")
+    report = source_mix.mix_report(docs, preference=F.col("liked")).toPandas()
+    drawn = report[report.source == "small"]
+    taken = drawn.taken.groupby(drawn.doc_id // 4 % 2).sum()
+    assert taken[1] / taken[0] == pytest.approx(2, rel=0.15)
+
+
 def test_license_places_and_notices(spark):
     notice = next(t.text for t in license_scan.NOTICES if t.label == "bsd")
     docs = spark.createDataFrame([(1, "The MIT-License, the mit license"), (2, None), (3, notice.replace("source and", "source, or"))],
