@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlens.llm import (decontamination, exact_dedup, license_scan, line_dedup, ngram_join, quality_model,
-                             secret_scan, source_mix, token_counts, url_reputation)
+from supportlens.llm import (decontamination, exact_dedup, importance_sampling, license_scan, line_dedup, minhash_dedup, ngram_join,
+                             quality_model, secret_scan, source_mix, token_counts, url_reputation, whitening)
 
 #: Longer documents are reported as over the limit.
 TOKEN_LIMIT = 2048
@@ -109,3 +109,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     kinds = [kind.name for kind in secret_scan.KINDS]
     known = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *map(number_of, kinds), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn with preference for those whose words resemble the benchmark's."""
+    return importance_sampling.importance_sample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10, longest=1)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings' 16 main components, each scaled to variance 1: one row per vector and component."""
+    found = whitening.whitened_vectors(_table(spark, root, "embeddings"), components=16)
+    return found.select(
+        "vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"),
+        "identity_error")
+
+
+def minhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups found by MinHash: documents that share at least 85 % of their three-word sequences, directly or through others."""
+    return minhash_dedup.near_duplicates(_table(spark, root, "documents"), n=3, percent=85)
