@@ -64,6 +64,11 @@ def catalogue_block(catalogue: DataFrame) -> DataFrame:
     )
 
 
+#: Sent with every ticket prompt.
+TICKET_SYSTEM_PROMPT = (
+    "You rate customer-support conversations for a support team. You answer with a single valid JSON object, "
+    "without any text around it."
+)
 # Prompt text for ticket labelling; the meaning of each field follows the labelling rubric.
 PROMPT_INTRO = (
     "You are reviewing one customer-support conversation between a customer and a support agent. "

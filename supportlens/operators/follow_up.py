@@ -49,6 +49,11 @@ def unlogged_docs(docs: DataFrame, log: DataFrame) -> DataFrame:
     return docs.join(logged, "name", "left_anti")
 
 
+#: Sent with every follow-up prompt.
+FOLLOW_UP_SYSTEM_PROMPT = (
+    "You write follow-up e-mails for a customer-success team. You answer with a single valid JSON object, without any "
+    "text around it."
+)
 # Prompt text for follow-up e-mails.
 FOLLOW_UP_INTRO = (
     "Write a follow-up e-mail after a customer meeting. Keep it short and warm: thank the participants for "
@@ -74,17 +79,6 @@ def _draft_fields() -> tuple[Column, Column, Column]:
     return ok, F.when(ok, reply_field(v, "subject")), F.when(ok, reply_field(v, "body"))
 
 
-def call_draft_model(prompts: DataFrame, model_factory, max_tokens: int = 2048, attempts: int = 3, backoff: float = 5.0,
-                     concurrency: int | None = None) -> DataFrame:
-    """Call the model for each follow-up prompt; a reply log (one row per call) keyed by ``doc_id``.
-
-    Store it once (checkpoint or table) and pass it to :func:`draft_follow_ups`.
-    """
-    from supportlens.operators.model_stage import call_model
-    return call_model(prompts, model_factory, "doc_id", max_tokens=max_tokens, attempts=attempts, backoff=backoff,
-                      concurrency=concurrency)
-
-
 def parse_follow_up_replies(replies: DataFrame) -> DataFrame:
     rows = with_parsed_reply(replies.dropDuplicates(["reply_id"]).where(F.col("reply").isNotNull()))
     ok, subject, body = _draft_fields()

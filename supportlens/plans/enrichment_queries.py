@@ -10,9 +10,11 @@ from supportlens.functions import with_ttc_seconds
 from supportlens.models import keyword_ticket_model
 from supportlens.operators import enrichment as en
 from supportlens.operators import tickets as tk
-from supportlens.operators.model_stage import call_model
+from supportlens.operators.model_stage import ModelFactory, call_in_waves
 from supportlens.operators.percentile import attach_speed_percentile, speed_percentile as _speed_percentile
 from supportlens.plans.ticket_queries import labels, product_catalogue, scan
+from supportlens.session import scratch_folder
+from supportlens.sources.sinks import read_or_empty
 from supportlens.sources.tables import read_table
 
 
@@ -66,22 +68,17 @@ def ticket_prompts(spark: SparkSession, root: str, limit: int | None = None) ->
     return _prompts(spark, root, limit)
 
 
-def classify(prompts: DataFrame, model_factory=keyword_ticket_model, max_tokens: int = 1024, attempts: int = 3,
-             backoff: float = 5.0, concurrency: int | None = None) -> DataFrame:
-    """Call the model per prompt, store the calls once, then read the final reply of each ticket."""
-    calls = call_model(prompts, model_factory, "ticket_id", max_tokens=max_tokens, attempts=attempts,
-                       backoff=backoff, concurrency=concurrency).checkpoint(eager=True)
-    return en.with_reply_labels(en.final_calls(calls))
+def classify(prompts: DataFrame, model_factory: ModelFactory, store: str, **settings) -> DataFrame:
+    """Call the model per prompt, storing the calls of each wave in ``store``, then read the final reply of each ticket."""
+    spark = prompts.sparkSession
+    for _ in call_in_waves(prompts, model_factory, f"{store}/prompts", f"{store}/replies", "ticket_id", system=en.TICKET_SYSTEM_PROMPT, **settings):
+        pass
+    return en.with_reply_labels(en.final_calls(read_or_empty(spark, f"{store}/replies", schemas.REPLY_LOG)))
 
 
-# Default bound on model calls running at once (one per partition of the model stage).
-MODEL_CONCURRENCY = 8
-
-
-def classify_tickets(spark: SparkSession, root: str, model_factory=keyword_ticket_model, backoff: float = 5.0,
-                     concurrency: int | None = MODEL_CONCURRENCY) -> DataFrame:
-    """Labels from the model for every ticket prompt, failures kept as data."""
-    out = classify(_prompts(spark, root), model_factory, backoff=backoff, concurrency=concurrency)
+def classify_tickets(spark: SparkSession, root: str, model_factory: ModelFactory = keyword_ticket_model, **settings) -> DataFrame:
+    """Labels from the model for every ticket prompt, failures kept as data (from the offline model if none is given)."""
+    out = classify(_prompts(spark, root), model_factory, scratch_folder(spark, "classify"), **settings)
     return out.select("ticket_id", F.col("attempts").cast("int").alias("attempts"), "reply", "error", *schemas.LABEL_FIELDS)
 
 
@@ -117,7 +114,6 @@ def upsert_results(spark: SparkSession, root: str, folder: str | None = None) ->
     checkpoint folder when not given); the previous version stays readable until
     the new one is committed.
     """
-    from supportlens.session import scratch_folder
     from supportlens.sources.versioned import read_latest, write_version
     merged = en.upsert_results(labels(spark, root), _batch(spark, root))
     folder = folder or scratch_folder(spark, "enriched")
@@ -137,7 +133,6 @@ def model_error_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def write_enriched(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the labelled tickets as a CSV folder and return what reads back from it."""
-    from supportlens.session import scratch_folder
     from supportlens.sources.enriched_csv import read_enriched_csv, write_enriched_csv
     table = scan(spark, root).join(labels(spark, root), "ticket_id")
     cols = schemas.TICKET_COLUMNS + [c for c in table.columns if c not in schemas.TICKET_COLUMNS]

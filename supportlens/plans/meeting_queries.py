@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens.operators import calendar as cal
@@ -29,20 +27,35 @@ def log(spark: SparkSession, root: str) -> DataFrame:
 
 
 class FollowUp:
-    """The per-document follow-up steps for a set of documents, as lazy DataFrames."""
+    """The per-document follow-up steps for a set of documents, as DataFrames.
+
+    With ``fixed`` what the calendar and the contacts say is worked out once and
+    checkpointed, for jobs that use it more than once.
+    """
 
-    def __init__(self, to_process: DataFrame, events: DataFrame, contacts: DataFrame, replies: DataFrame,
-                 portal_id: str | None = PORTAL_ID):
-        self.docs = to_process
+    def __init__(self, to_process: DataFrame, events: DataFrame, contacts: DataFrame, replies: DataFrame | None = None,
+                 portal_id: str | None = PORTAL_ID, fixed: bool = False):
+        self.docs, self.portal_id = to_process, portal_id
         self.times = cal.meeting_time(to_process)
         self.candidates = cal.calendar_candidates(self.times, events)
         self.best = cal.best_calendar_event(to_process, self.candidates, events)
+        if fixed:
+            self.best = self.best.checkpoint(eager=True)
         self.attendees = cal.meeting_attendees(self.best, events)
         self.matches = ct.match_contacts(self.attendees, ms.contact_email_index(contacts))
+        if fixed:
+            self.matches = self.matches.checkpoint(eager=True)
         self.participants = ct.meeting_participants(to_process, cal.chosen_attendee_lists(self.best, events), self.matches)
+        if fixed:
+            self.participants = self.participants.checkpoint(eager=True)
         self.prompts = fu.follow_up_prompts(to_process, self.participants)
+        if replies is not None:
+            self.use_replies(replies)
+
+    def use_replies(self, replies: DataFrame) -> None:
+        """Read the drafts from the model's ``replies`` and make the log records of those that worked."""
         self.drafts = fu.draft_follow_ups(self.prompts, replies)
-        self.records = fu.meeting_records(to_process, self.drafts, self.times, self.participants, portal_id)
+        self.records = fu.meeting_records(self.docs, self.drafts, self.times, self.participants, self.portal_id)
 
 
 def follow_up_for(spark: SparkSession, root: str, to_process: DataFrame | None = None) -> FollowUp:
@@ -51,7 +64,8 @@ def follow_up_for(spark: SparkSession, root: str, to_process: DataFrame | None =
                     read_table(spark, root, "draft_replies"))
 
 
-def _unlogged(spark: SparkSession, root: str) -> FollowUp:
+def unlogged(spark: SparkSession, root: str) -> FollowUp:
+    """The follow-up steps for the documents that are not in the log."""
     return follow_up_for(spark, root, fu.unlogged_docs(docs(spark, root), log(spark, root)))
 
 
@@ -122,12 +136,7 @@ def meeting_participants(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_up_prompts(spark: SparkSession, root: str) -> DataFrame:
     """One follow-up request per unlogged document."""
-    return _unlogged(spark, root).prompts
-
-
-def draft_follow_ups(spark: SparkSession, root: str) -> DataFrame:
-    """Draft replies of the model per unlogged document."""
-    return _unlogged(spark, root).drafts
+    return unlogged(spark, root).prompts
 
 
 def parse_follow_up_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -137,33 +146,7 @@ def parse_follow_up_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def meeting_records(spark: SparkSession, root: str) -> DataFrame:
     """Log records of the documents followed up in this run."""
-    return _unlogged(spark, root).records
-
-
-def call_outbox(spark: SparkSession, root: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Call records of the documents followed up in this run."""
-    f = _unlogged(spark, root)
-    return fu.call_outbox(f.records, f.docs, run_time or _now())
-
-
-def call_associations(spark: SparkSession, root: str) -> DataFrame:
-    """Call-to-contact links of the documents followed up in this run."""
-    f = _unlogged(spark, root)
-    return fu.call_associations(f.records, f.matches)
-
-
-def draft_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """E-mail drafts of the documents followed up in this run."""
-    f = _unlogged(spark, root)
-    return fu.draft_outbox(f.records, f.drafts)
-
-
-def append_meeting_log(spark: SparkSession, root: str) -> DataFrame:
-    """The meeting log after this run."""
-    f = _unlogged(spark, root)
-    current = log(spark, root)
-    new = fu.new_log_rows(current, f.records, f.docs, current.columns)
-    return current.unionByName(new)
+    return unlogged(spark, root).records
 
 
 def meeting_log_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +169,3 @@ def meeting_counts(spark: SparkSession, root: str) -> DataFrame:
     new = new_meeting_docs(spark, root)
     f = follow_up_for(spark, root, docs(spark, root).join(new.select("doc_id"), "doc_id", "left_semi"))
     return fu.meeting_counts(log(spark, root), new, f.records)
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -74,13 +74,13 @@ QUERIES = {
     "duplicate_contacts": mq.duplicate_contacts,
     "meeting_participants": mq.meeting_participants,
     "follow_up_prompts": mq.follow_up_prompts,
-    "draft_follow_ups": mq.draft_follow_ups,
+    "draft_follow_ups": mj.draft_follow_ups,
     "parse_follow_up_replies": mq.parse_follow_up_replies,
     "meeting_records": mq.meeting_records,
-    "call_outbox": mq.call_outbox,
-    "call_associations": mq.call_associations,
-    "draft_outbox": mq.draft_outbox,
-    "append_meeting_log": mq.append_meeting_log,
+    "call_outbox": mj.call_outbox,
+    "call_associations": mj.call_associations,
+    "draft_outbox": mj.draft_outbox,
+    "append_meeting_log": mj.append_meeting_log,
     "meeting_log_scan": mq.meeting_log_scan,
     "meeting_log_view": mq.meeting_log_view,
     "duplicate_follow_ups": mq.duplicate_follow_ups,

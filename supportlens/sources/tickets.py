@@ -7,28 +7,36 @@ from pyspark.sql import functions as F
 
 from supportlens import schemas
 from supportlens.functions import na_to_null
+from supportlens.operators.positions import with_position
+from supportlens.sources.csv_files import read_csv
 
 
 def read_ticket_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None, row_index: bool = False) -> DataFrame:
     """Read a CSV ticket export: all text, multi-line quoted transcripts, export headers renamed.
 
-    With ``row_index`` a 0-based ``_row_index`` gives each row's position in
-    the export (files in name order, rows in file order); a multi-line CSV file
-    is read as one partition, so row order inside a file is kept.
+    ``headers`` maps the export's column names to those of the ticket table;
+    other columns keep their names. With ``row_index`` a 0-based ``_row_index``
+    gives each row's position in the export (files in name order).
     """
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
     mapping = headers or schemas.TICKET_CSV_HEADERS
+    raw = read_csv(spark, path)
     renamed = raw.select([F.col(f"`{c}`").alias(mapping.get(c, c)) for c in raw.columns])
     if not row_index:
-        return renamed
-    from supportlens.operators.positions import with_position
-    tagged = renamed.withColumn("_file", F.input_file_name()).withColumn("_in_file", F.monotonically_increasing_id())
-    ranked = with_position(tagged, [F.col("_file"), F.col("_in_file")], "_row_index")
-    return ranked.withColumn("_row_index", F.col("_row_index") - 1).drop("_file", "_in_file")
+        return renamed.drop("_place")
+    ranked = with_position(renamed, [F.col("_place")], "_row_index")
+    return ranked.withColumn("_row_index", F.col("_row_index") - 1).drop("_place")
+
+
+def read_product_csv(spark: SparkSession, path: str, name: str = "product_name", category: str = "category") -> DataFrame:
+    """Read a CSV product catalogue, whose two columns may have other names; ``pos`` is the row's position in the file.
+
+    A file without the category column gives products without a category.
+    """
+    raw = read_csv(spark, path)
+    if name not in raw.columns:
+        raise ValueError(f"product file lacks the column {name!r}")
+    kind = F.col(f"`{category}`") if category in raw.columns else F.lit(None).cast("string")
+    return with_position(raw.select("_place", F.col(f"`{name}`").alias("product_name"), kind.alias("category")), [F.col("_place")], "pos").drop("_place")
 
 
 def ticket_scan(tickets: DataFrame) -> DataFrame:

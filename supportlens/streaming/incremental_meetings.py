@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supportlens import schemas
 from supportlens.plans import meeting_jobs as mj
 from supportlens.sources import meetings as ms
+from supportlens.sources.batch_store import BatchStore
 from supportlens.sources.sinks import read_or_empty
 from supportlens.streaming.common import batch_done, read_batches, run_available, stream_table, table_glob
 
@@ -52,7 +53,7 @@ class IncrementalMeetings:
         self.spark.range(1).write.mode("overwrite").parquet(done)
 
     def new_log_rows(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.store}/meeting_log", schemas.MEETING_LOG)
+        return BatchStore(self.spark, self.store).read("meeting_log", schemas.MEETING_LOG)
 
 
 def run_incremental_meetings(spark: SparkSession, docs_source: str, job: IncrementalMeetings,

@@ -137,11 +137,12 @@ def test_log_view_fallbacks_and_links(spark):
     assert (rows[2]["company"], len(rows[2]["summary"]), rows[2]["status"], rows[2]["call_link"], rows[2]["draft_link"]) == ("", 120, "Pending", None, None)
 
 
-def test_drafts_from_a_live_model(spark):
+def test_drafts_from_a_live_model(spark, scratch):
     from supportlens.models import template_draft_model
+    from supportlens.plans.meeting_jobs import call_draft_model
     prompts = spark.createDataFrame([("d1", "Participants: Ana Lima\nCompany: Acme\n"), ("d2", "Participants: Unknown\nCompany: \n")],
                                     "doc_id string, prompt string")
-    replies = fu.call_draft_model(prompts, template_draft_model, backoff=0.0).checkpoint(eager=True)
+    replies = call_draft_model(prompts, template_draft_model, scratch, backoff=0.0)
     out = {r["doc_id"]: r for r in fu.draft_follow_ups(prompts, replies).collect()}
     assert out["d1"]["ok"] and out["d1"]["attempts"] == 1 and "Ana Lima" in out["d1"]["subject"]
     assert out["d2"]["ok"] and out["d2"]["subject"] is None

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from supportlens.models import keyword_ticket_model
+from supportlens import schemas
+from supportlens.models import keyword_ticket_model, template_draft_model
 from supportlens.operators import enrichment as en
 from supportlens.operators import reports
 from supportlens.operators import tickets as tk
@@ -17,6 +18,8 @@ from supportlens.plans import enrichment_jobs as ej
 from supportlens.plans import meeting_jobs as mj
 from supportlens.plans import meeting_queries as mq
 from supportlens.plans.ticket_queries import labels, scan
+from supportlens.sources import batch_store
+from supportlens.sources.batch_store import BatchStore
 from supportlens.sources.enriched_csv import read_enriched_csv, write_enriched_csv
 from supportlens.sources.tables import read_table
 from supportlens.streaming import incremental_enrichment as ie
@@ -24,6 +27,9 @@ from supportlens.streaming import incremental_meetings as im
 from supportlens.streaming import reply_merge_stream as rms
 from supportlens.streaming import weekly_kpis_stream as wks
 
+FOLLOW_UP_TABLES = {"call_outbox": schemas.CALL_OUTBOX, "call_associations": schemas.CALL_ASSOCIATIONS, "draft_outbox": schemas.DRAFT_OUTBOX,
+                    "meeting_log": schemas.MEETING_LOG}
+
 
 def _land(df, landing, name):
     """Write ``df`` as one Parquet file named ``name`` in the landing folder."""
@@ -124,7 +130,7 @@ def test_incremental_enrichment_restarts_without_repeating_calls(spark, data_dir
 def test_batch_enrichment_resumes_without_repeating_calls(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     store = f"{scratch}/store"
-    first = ej.ticket_enrichment(spark, root, store=store, chunk_size=40, backoff=0.0, model_factory=FailsOnSomeTickets)
+    first = ej.ticket_enrichment(spark, root, store=store, concurrency=2, backoff=0.0, model_factory=FailsOnSomeTickets)
     calls = spark.read.parquet(f"{store}/replies").count()
     assert first.groupBy("ticket_id").count().where(F.col("count") > 1).count() == 0
     failed = first.where(~en.finished_expr()).join(tk.transcript_filter(scan(spark, root)), "ticket_id", "left_semi").count()
@@ -141,14 +147,14 @@ def test_stopped_enrichment_repeats_no_stored_call(spark, data_dir, scratch, mon
     root, store = f"{data_dir}/sf0.001", f"{scratch}/store"
     append, done = ej._append_labels, []
 
-    def stops_at_the_second_chunk(*args):
+    def stops_at_the_second_wave(*args):
         if done:
             raise KeyboardInterrupt
         done.append(append(*args))
 
-    monkeypatch.setattr(ej, "_append_labels", stops_at_the_second_chunk)
+    monkeypatch.setattr(ej, "_append_labels", stops_at_the_second_wave)
     with pytest.raises(KeyboardInterrupt):
-        ej.ticket_enrichment(spark, root, store=store, chunk_size=20, backoff=0.0)
+        ej.ticket_enrichment(spark, root, store=store, concurrency=1, backoff=0.0)
     monkeypatch.undo()
     early = dt.datetime(2001, 1, 1)  # long before the earlier labels
     table = ej.ticket_enrichment(spark, root, store=store, backoff=0.0, run_time=early)
@@ -161,6 +167,16 @@ def test_stopped_enrichment_repeats_no_stored_call(spark, data_dir, scratch, mon
     assert spark.read.parquet(f"{store}/label_distribution").count() > 0
 
 
+def test_enrichment_runs_again_and_again(spark, data_dir, scratch):
+    root, store = f"{data_dir}/sf0.001", f"{scratch}/store"
+    sizes = [ej.ticket_enrichment(spark, root, store=store, backoff=0.0, limit=limit).count() for limit in (3, None, None, 0, None)]
+    assert sizes[1:] == [sizes[1]] * 4
+    replies = spark.read.parquet(f"{store}/replies")
+    assert replies.count() == replies.select("ticket_id").distinct().count()
+    assert sorted(r["run"] for r in spark.read.parquet(f"{store}/runs").collect()) == [1, 2, 3, 4, 5]
+    assert spark.read.parquet(f"{store}/run_summary").select("run").distinct().count() == 5
+
+
 def test_meeting_job_rerun_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     store = f"{scratch}/store"
@@ -180,6 +196,54 @@ def test_meeting_job_rerun_adds_nothing(spark, data_dir, scratch):
     assert set(failures.columns) >= {"doc_id", "reason"}
 
 
+@pytest.mark.parametrize("table", ["call_outbox", "call_associations", "draft_outbox", "append_meeting_log"])
+def test_follow_up_tables_grow_together_and_once(spark, data_dir, scratch, table):
+    root, store = f"{data_dir}/odd", f"{scratch}/store"
+    first = getattr(mj, table)(spark, root, store=store).count()
+    sizes = {t: BatchStore(spark, store).read(t, s).count() for t, s in FOLLOW_UP_TABLES.items()}
+    assert 0 < sizes["call_outbox"] == sizes["draft_outbox"] == sizes["meeting_log"] and sizes["call_associations"] > 0
+    again = getattr(mj, table)(spark, root, store=store).count()
+    assert again == (first if table == "append_meeting_log" else 0)
+    assert sizes == {t: BatchStore(spark, store).read(t, s).count() for t, s in FOLLOW_UP_TABLES.items()}
+
+
+def test_stopped_follow_up_leaves_nothing_visible(spark, data_dir, scratch, monkeypatch):
+    root, store = f"{data_dir}/odd", f"{scratch}/store"
+
+    def stops(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(batch_store, "append_rows", stops)  # everything is written, nothing committed
+    with pytest.raises(KeyboardInterrupt):
+        mj.meeting_follow_up(spark, root, store=store)
+    assert spark.read.parquet(f"{store}/call_outbox").count() > 0
+    assert all(BatchStore(spark, store).read(t, s).isEmpty() for t, s in FOLLOW_UP_TABLES.items())
+    monkeypatch.undo()
+    rows = mj.meeting_follow_up(spark, root, store=store).count()
+    assert rows == BatchStore(spark, store).read("call_outbox", schemas.CALL_OUTBOX).count() > 0
+
+
+class ForgetsOneMeeting:  # a stand-in for a model service that is down for some requests
+    def __call__(self, system, prompt, max_tokens):
+        assert system and max_tokens == 2048
+        if "Participants: Unknown" in prompt:
+            raise TimeoutError("timeout")
+        return template_draft_model()(system, prompt, max_tokens)
+
+
+def test_live_model_writes_the_follow_ups(spark, data_dir, scratch):
+    root, store = f"{data_dir}/odd", f"{scratch}/store"
+    prompts = {r["doc_id"]: r["prompt"] for r in mq.follow_up_prompts(spark, root).collect()}
+    down = {d for d, p in prompts.items() if "Participants: Unknown" in p}
+    drafts = {r["doc_id"]: r for r in mj.draft_follow_ups(spark, root, ForgetsOneMeeting, backoff=0.0).collect()}
+    assert drafts.keys() == prompts.keys() and 0 < len(down) < len(prompts)
+    assert all((r["attempts"], r["ok"]) == ((3, False) if d in down else (1, True)) for d, r in drafts.items())
+    run = mj.run_follow_up(spark, mq.docs(spark, root), mq.events(spark, root), read_table(spark, root, "contacts"), ForgetsOneMeeting,
+                           mq.log(spark, root), store, backoff=0.0)
+    assert {r["doc_id"] for r in run.calls.collect()} == prompts.keys() - down
+    assert {(r["doc_id"], r["reason"]) for r in run.failures.collect()} == {(d, "api_error: TimeoutError: timeout") for d in down}
+
+
 def test_incremental_meetings_restart_matches_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     docs = read_table(spark, root, "meeting_docs")
