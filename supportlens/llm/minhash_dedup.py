@@ -1,40 +1,26 @@
 """Near-duplicate groups by MinHash bands and odd sketches.
 
 Similar documents agree in at least one band of their MinHash signatures, which
-puts them into a common bucket. There, odd sketches tell who is worth a closer
-look: a bitmap holds, for each of its places, whether an odd number of a set's
-samples fell on it, so the bits in which two bitmaps differ count the samples
-that only one set has. What passes is confirmed on the full sets.
-
-Links are wanted only as far as they connect groups. So the members of a bucket
-are first compared with one of them, then only those left over with all others,
-and each brings forward its best partner instead of all it has.
+puts them into a common bucket. There, odd sketches of their samples pick the
+pairs that are confirmed on the full sets (see :mod:`supportlens.llm.bucket_links`).
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from supportlens.llm.components import connected_components
-from supportlens.llm.shared import Workspace, broadcast_if_small, fresh_name
+from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_pairs
+from supportlens.llm.shared import Workspace, broadcast_if_small
 from supportlens.llm.words import mix, shingle_sets, text_slices
 
 #: Two sets of similarity s agree in no band with a chance of (1 - s ** ROWS) ** BANDS: 4 in a million at 0.85, 3 in 100,000 at 0.8.
 BANDS, ROWS = 32, 7
-#: The smallest hashes of a set are its samples; shorter texts are sampled whole.
-SAMPLES = 512
-SKETCH_BITS = 1024
-#: Samples may share this many standard deviations less than expected before a pair is ruled out.
-DEVIATIONS = 5
-#: A task compares about so many rows at a time. Larger buckets are cut into blocks, and each two blocks meet once.
-CELL_ROWS = 20_000
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -52,31 +38,6 @@ def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return bands.view(np.int64)
 
 
-def odd_sketch(grams: np.ndarray) -> np.ndarray:
-    """For each place, whether an odd number of samples of the sorted set ``grams`` falls on it, as 64-bit words."""
-    places = (grams[:SAMPLES] & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.uint64)
-
-
-def most_differences(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
-    """In how many samples two sets of these sizes may differ and still be similar.
-
-    Exact for sets that are sampled whole. Otherwise the shared samples follow
-    chance, and ``DEVIATIONS`` standard deviations are allowed for.
-    """
-    needed = -(-(percent * (size_a + size_b)) // (100 + percent))
-    samples = np.minimum(size_a, SAMPLES) + np.minimum(size_b, SAMPLES)
-    larger = np.maximum(size_a, size_b)
-    share = np.minimum(needed / np.maximum(larger, 1), 1.0)
-    sampled = np.minimum(larger, SAMPLES)
-    spread = np.where(larger > SAMPLES, DEVIATIONS * np.sqrt(sampled * share * (1 - share)) + 1, 0)
-    return np.floor(samples - 2 * (sampled * share - spread) + 1e-6).astype(np.int64)
-
-
-def _set_key(grams: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
 def _describe(n: int, schema: StructType):
     """Per document its set's size and key, and with the first document of each set in a partition its bands and sketch."""
 
@@ -88,7 +49,7 @@ def _describe(n: int, schema: StructType):
                 if not len(texts):
                     continue
                 sets = shingle_sets(texts, n)
-                keys = [_set_key(s) for s in sets]
+                keys = [set_key(s) for s in sets]
                 fresh = [i for i, (s, k) in enumerate(zip(sets, keys)) if len(s) and k not in seen and not seen.add(k)]
                 bands, sketches = [None] * len(sets), [None] * len(sets)
                 for i, hashes in zip(fresh, band_hashes([sets[i] for i in fresh]) if fresh else ()):
@@ -101,61 +62,6 @@ def _describe(n: int, schema: StructType):
     return describe
 
 
-def bucket_partners(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray, percent: int, every: bool) -> np.ndarray:
-    """Pairs of members of one bucket, from different groups, whose sketches allow similarity.
-
-    Members of the bucket's largest group look for no partner of their own.
-    Each other member gets its best partner, or with ``every`` all of them.
-    """
-    names, index, counts = np.unique(groups, return_inverse=True, return_counts=True)
-    looking = np.flatnonzero(index != np.argmax(counts))
-    step = max(1, (1 << 20) // (len(sizes) * sketches.shape[1]))
-    found = [np.zeros((0, 2), np.int64)]
-    for at in range(0, len(looking), step):
-        rows = looking[at:at + step]
-        odd = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
-        fits = (odd <= most_differences(sizes[rows, None], sizes[None], percent)) & (groups[rows, None] != groups[None])
-        if every:
-            a, b = np.nonzero(fits)
-            found.append(np.stack([rows[a], b], axis=1))
-        else:
-            distance = np.where(fits, odd / (sizes[rows, None] + sizes[None]), np.inf)
-            best = np.argmin(distance, axis=1)
-            good = np.isfinite(distance[np.arange(len(rows)), best])
-            found.append(np.stack([rows[good], best[good]], axis=1))
-    return np.concatenate(found)
-
-
-def _meet(percent: int, turn: int, last: int):
-    """Candidate pairs (a, b) of set keys from rows (bucket, key, size, sketch, group) of many buckets."""
-
-    def meet(table: pa.Table) -> pa.Table:
-        order = np.lexsort([table["key"].to_numpy(), table["bucket"].to_numpy()])
-        table = table.take(pa.array(order)).combine_chunks()
-        bucket, key, group = (table[c].to_numpy() for c in ("bucket", "key", "group"))
-        sizes = table["size"].to_numpy().astype(np.int64)
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
-        starts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1))
-        ends = np.append(starts[1:], len(bucket))
-        pairs = []
-        open_runs = np.ones(len(starts), bool)
-        if turn == 0:
-            hub = np.repeat(starts, ends - starts)
-            odd = np.bitwise_count(sketches ^ sketches[hub]).sum(axis=1, dtype=np.int64)
-            near = odd <= most_differences(sizes, sizes[hub], percent)
-            linked = np.flatnonzero(near & (key != key[hub]))
-            pairs.append(np.stack([linked, hub[linked]], axis=1))
-            group = np.where(near, key[hub], key)
-            open_runs = np.logical_or.reduceat(~near, starts)
-        for lo, hi in zip(starts[open_runs], ends[open_runs]):
-            pairs.append(bucket_partners(sizes[lo:hi], sketches[lo:hi], group[lo:hi], percent, turn == last) + lo)
-        a, b = np.concatenate(pairs).T if pairs else (np.zeros(0, np.int64),) * 2
-        both = np.unique(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b])]), axis=1)
-        return pa.table({"a": both[0], "b": both[1]})
-
-    return meet
-
-
 def _confirm(n: int, percent: int):
     """The similar ones among (a, b, text_a, text_b): set keys and texts that should have these sets."""
 
@@ -166,7 +72,7 @@ def _confirm(n: int, percent: int):
             for keys, texts in ((a, batch.column(2)), (b, batch.column(3))):
                 coded = texts.dictionary_encode()  # a text that stands in many pairs is read once
                 for part in text_slices(coded.dictionary):
-                    sets |= {_set_key(s): s for s in (shingle_sets(part, n) if len(part) else ())}
+                    sets |= {set_key(s): s for s in (shingle_sets(part, n) if len(part) else ())}
             similar = []
             for i, (one, two) in enumerate(zip(a, b)):
                 # Ids that repeat with other texts bring those along; their keys differ.
@@ -201,59 +107,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     shared = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("bucket")
     shared = work.keep(shared, "shared")
     members = work.keep(members.join(broadcast_if_small(shared, 16), "bucket", "left_semi").distinct(), "members")
-    # Near copies meet in many buckets with the same members. One of those is enough.
-    hashed = F.xxhash64("key").cast("decimal(38,0)")
-    contents = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(hashed).alias("content"), F.min("key").alias("low"))
-    needed = work.keep(contents.groupBy("n", "content", "low").agg(F.min("bucket").alias("bucket")).select("bucket", "n"), "needed")
-    sketches = described.where("bands is not null").groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    members = members.join(broadcast_if_small(needed, 24), "bucket").join(sketches, "key")
-    members = work.keep(members, "sketched")
-    work.drop("shared", "members", "needed")
+    sets = described.where("bands is not null").groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar ones among ``pairs`` (a, b)."""
-        pairs = work.keep(pairs, f"{name}-pairs")
-        wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        ids = work.keep(rows.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("wanted_id")), f"{name}-ids")
-        texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
-            broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
-        texts = work.keep(texts.select("key", "text"), f"{name}-texts")
-        both = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
-            texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        found = both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(n, percent), "a bigint, b bigint")
-        found = work.keep(found, f"{name}-links")
+    def confirm(pairs: DataFrame, name: str) -> DataFrame:
+        both = texts_of_pairs(pairs, rows, docs, id_col, text_col, name, work)
+        found = work.keep(both.mapInArrow(_confirm(n, percent), "a bigint, b bigint"), f"{name}-links")
         work.drop(f"{name}-pairs", f"{name}-ids", f"{name}-texts")
         return found
 
-    # First with one member of each bucket, then each with its best partner, then whatever is still possible.
-    turns = 3
-    found = rows.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    apart = members.withColumn("group", F.col("key"))
-    for turn in range(turns):
-        if turn:
-            groups = connected_components(found, work, f"groups-{turn}").withColumnRenamed("node", "key")
-            placed = members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-            placed = work.keep(placed, f"placed-{turn}")
-            mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-            apart = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-        cells = 1 + apart.count() // CELL_ROWS
-        blocks = F.ceil(F.col("n") / CELL_ROWS)
-        own = F.pmod(F.xxhash64("key"), blocks)
-        dealt = apart.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        dealt = dealt.withColumn("bucket", F.when(F.col("n") <= CELL_ROWS, F.col("bucket")).otherwise(
-            F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))))
-        pairs = dealt.groupBy(F.pmod("bucket", F.lit(cells)).alias("cell")).applyInArrow(
-            _meet(percent, turn, turns - 1), "a bigint, b bigint").distinct()
-        found = work.keep(found.union(links(pairs, f"turn-{turn}")), f"found-{turn}")
-
-    groups = connected_components(found, work, "all").withColumnRenamed("node", "key")
-    smallest = rows.where("n_shingles > 0").join(groups, "key").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = work.keep(groups.join(smallest, "component").select("key", "component_id"), "linked")
-    # Sets without links to others are left to their copies.
-    copies = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("copy_id"), F.count("*").alias("n")).where("n > 1")
-    named = copies.select("key", "copy_id").join(linked, "key", "full").select("key", F.coalesce("component_id", "copy_id").alias("component_id"))
-    named = work.keep(named, "named")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    result = rows.join(broadcast_if_small(named, 48), "key", "left").select(
-        "doc_id", F.col("n_shingles").cast("bigint").alias("n_shingles"), F.coalesce(own, F.col("doc_id")).alias("component_id"))
+    result = grouped_rows(rows, link_sets(members, sets, percent, confirm, work), work)
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

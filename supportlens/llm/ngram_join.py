@@ -2,29 +2,25 @@
 
 All sets are kept in one global order, frequent n-grams last. Two similar sets
 share an n-gram among their first ones (their prefixes), so the first level of
-the tree is spread over the cluster by prefix n-gram. Pairs that meet there are
-dropped when the lengths that remain can't reach the overlap they need. The
-others are decided in local tries, where sets with a common beginning share the
-overlap counted so far and hopeless subtrees are skipped.
-
-Links are wanted only as far as they connect groups: each set is first
-compared with one other (its hub), and then only pairs that the links found so
-far leave apart are formed. So large groups of near copies never give all their pairs.
+the tree is spread over the cluster by prefix n-gram. Who is compared with whom
+below it is picked by sketches (see :mod:`supportlens.llm.bucket_links`), so that
+large groups never give all their pairs. The picked ones are decided in
+local tries, where sets with a common beginning share the overlap counted so
+far and subtrees whose remaining lengths can't reach the overlap needed are skipped.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from supportlens.llm.components import connected_components
+from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_pairs
 from supportlens.llm.exact_dedup import FINGERPRINT_BITS, repeated_fingerprints
 from supportlens.llm.shared import Workspace, broadcast_if_small, fresh_name
 from supportlens.llm.words import shingle_sets, text_slices
@@ -33,25 +29,6 @@ from supportlens.llm.words import shingle_sets, text_slices
 FREQUENT_IN_PARTITION = 6
 #: ... and so many of the most frequent ones come last in the order. This changes the work, never the result.
 ORDERED_LAST = 100_000
-#: Rounds that compare each set with one hub. More rounds leave fewer pairs to form; the result is the same.
-STAR_ROUNDS = 3
-#: Least bits of the parity sketch that rules out most pairs without their texts; larger sets have more.
-SKETCH_BITS = 1024
-
-
-def _set_key(grams: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
-def _parity(grams: np.ndarray) -> np.ndarray:
-    """For each bucket, whether an odd number of n-grams falls into it, as 64-bit words.
-
-    The number of buckets is a power of two above the set's size, so that
-    sketches of long texts tell them apart as well as those of short ones.
-    """
-    buckets = max(SKETCH_BITS, 1 << len(grams).bit_length())
-    odd = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def least_overlap(a, b, percent: int):
@@ -71,7 +48,7 @@ def _describe(n: int, schema: StructType):
                 if not len(texts):
                     continue
                 sets = shingle_sets(texts, n)
-                keys = [_set_key(s) for s in sets]
+                keys = [set_key(s) for s in sets]
                 fresh = [s for s, k in zip(sets, keys) if k not in seen and not seen.add(k)]
                 grams, times = np.unique(np.concatenate(fresh) if fresh else np.zeros(0, np.uint64), return_counts=True)
                 often = times > 1
@@ -80,13 +57,13 @@ def _describe(n: int, schema: StructType):
                     counts = Counter(dict(counts.most_common(ORDERED_LAST)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int32()), pa.array(keys, pa.int64()),
-                     pa.nulls(len(sets), pa.int64()), pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], schema.names)
+                     pa.nulls(len(sets), pa.int64()), pa.array([odd_sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())], schema.names)
                 done += len(texts)
         found = [(g, c) for g, c in counts.items() if c >= FREQUENT_IN_PARTITION]
         if found:
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(found), kind), pa.nulls(len(found), pa.int32()), pa.array([c for _, c in found], pa.int64()),
-                 pa.array(np.array([g for g, _ in found], np.uint64).view(np.int64)), pa.nulls(len(found), pa.list_(pa.int64()))],
+                 pa.array(np.array([g for g, _ in found], np.uint64).view(np.int64)), pa.nulls(len(found), pa.binary())],
                 schema.names)
 
     return describe
@@ -101,7 +78,7 @@ def _in_order(grams: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(n: int, percent: int, last: np.ndarray):
-    """(gram, key, size, place) for the first n-grams of each distinct set of a partition."""
+    """(gram, key) for the first n-grams of each distinct set of a partition."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -109,17 +86,15 @@ def _prefixes(n: int, percent: int, last: np.ndarray):
             for texts in text_slices(batch.column(0)):
                 rows = []
                 for grams in shingle_sets(texts, n):
-                    if len(grams) and (key := _set_key(grams)) not in seen:
+                    if len(grams) and (key := set_key(grams)) not in seen:
                         seen.add(key)
                         first = len(grams) - -(-percent * len(grams) // 100) + 1
-                        rows.append((_in_order(grams, last)[:first], key, len(grams)))
+                        rows.append((_in_order(grams, last)[:first], key))
                 if rows:
                     lengths = np.array([len(r[0]) for r in rows])
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.concatenate([r[0] for r in rows]).view(np.int64)),
-                        pa.array(np.repeat(np.array([r[1] for r in rows], np.int64), lengths)),
-                        pa.array(np.repeat(np.array([r[2] for r in rows], np.int32), lengths)),
-                        pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in lengths]))], ["gram", "key", "size", "place"])
+                        pa.array(np.repeat(np.array([r[1] for r in rows], np.int64), lengths))], ["gram", "key"])
 
     return prefixes
 
@@ -168,7 +143,7 @@ def _decide(n: int, percent: int, last: np.ndarray):
     def sets_of(keys: list[int], texts: pa.Array) -> list[np.ndarray | None]:
         sets = [s for part in text_slices(texts) if len(part) for s in shingle_sets(part, n)]
         # Ids that repeat with other texts bring those along; their keys differ.
-        return [_in_order(s, last) if _set_key(s) == k else None for k, s in zip(keys, sets)]
+        return [_in_order(s, last) if set_key(s) == k else None for k, s in zip(keys, sets)]
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,26 +164,6 @@ def _decide(n: int, percent: int, last: np.ndarray):
     return decide
 
 
-def _xor(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
-
-
-def _parity_differences() -> Column:
-    """Buckets in which ``parity_a`` and ``parity_b`` differ; the longer is first folded to the length of the shorter.
-
-    Null if one is more than twice as long as the other.
-    """
-    words = F.least(F.size("parity_a"), F.size("parity_b"))
-    a, b = (F.when(F.size(p) == words, F.col(p)).when(F.size(p) == 2 * words, _xor(F.slice(p, 1, words), F.slice(p, words + 1, words)))
-            for p in ("parity_a", "parity_b"))
-    return F.aggregate(_xor(a, b), F.lit(0), lambda total, x: total + F.bit_count(x))
-
-
-def _reaches(percent: int, common: str, rest_a: str, rest_b: str) -> Column:
-    """Whether ``common`` n-grams and those in the rests can give the overlap that the sizes ask for."""
-    return F.expr(f"{100 + percent}L * ({common} + least({rest_a}, {rest_b})) >= {percent}L * (size_a + size_b)")
-
-
 def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row of ``docs`` the size of its n-gram set and the group that similarity links put it in.
 
@@ -223,15 +178,15 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     work = Workspace(docs.sparkSession, "ngram-join")
     id_type = docs.schema[id_col].dataType
     schema = StructType([StructField("doc_id", id_type), StructField("n_shingles", IntegerType()), StructField("key", LongType()),
-                         StructField("gram", LongType()), StructField("parity", ArrayType(LongType()))])
+                         StructField("gram", LongType()), StructField("sketch", BinaryType())])
     described = work.keep(docs.select(F.col(id_col).alias("doc_id"), text_col).mapInArrow(_describe(n, schema), schema), "described")
-    rows = described.where("gram is null").drop("gram", "parity")
+    rows = described.where("gram is null").select("doc_id", "n_shingles", "key")
     frequent = described.where("gram is not null").groupBy("gram").agg(F.sum("key").alias("times"))
     top = frequent.orderBy(F.desc("times"), "gram").limit(ORDERED_LAST).select("gram").toArrow()["gram"].to_numpy()
     last = np.sort(top.astype(np.int64).view(np.uint64))
 
     texts = docs.select(text_col)
-    prefixes = work.keep(texts.mapInArrow(_prefixes(n, percent, last), "gram bigint, key bigint, size int, place int"), "prefixes")
+    prefixes = work.keep(texts.mapInArrow(_prefixes(n, percent, last), "gram bigint, key bigint"), "prefixes")
     # Most n-grams stand in one set only. The compact fingerprint exchange finds the others before any row is shuffled.
     short = F.shiftrightunsigned("gram", 64 - FINGERPRINT_BITS)
     marked = work.keep(repeated_fingerprints(prefixes.select(short.alias("fingerprint")), work), "marked")
@@ -241,76 +196,17 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     several = again.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     shared = work.keep(again.join(several.select("gram"), "gram", "left_semi"), "shared")
     work.drop("again")
-    sketches = described.where("gram is null").join(shared.select("key").distinct(), "key", "left_semi")
-    sketches = work.keep(sketches.groupBy("key").agg(F.first("parity").alias("parity")), "sketches")
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        """``pairs`` (a, b, size_a, size_b, ...) whose sketches don't rule them out: sets differ at least where parities do."""
-        for side in "ab":
-            pairs = pairs.join(sketches.select(F.col("key").alias(side), F.col("parity").alias(f"parity_{side}")), side)
-        fits = (100 + percent) * _parity_differences() <= (100 - percent) * F.expr("size_a + size_b")
-        return pairs.where(F.coalesce(fits, F.lit(True))).drop("parity_a", "parity_b")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar ones among distinct ``pairs`` (a, b)."""
-        pairs = work.keep(pairs, f"{name}-pairs")
-        wanted = work.keep(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key"), f"{name}-wanted")
-        ids = rows.join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("wanted_id"))
-        ids = work.keep(ids, f"{name}-ids")
-        found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
-            broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
-        found = work.keep(found.select("key", "text"), f"{name}-texts")  # texts take a third of the room of their sets
-        both = pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
-            found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        similar = both.select("a", "b", "text_a", "text_b").mapInArrow(_decide(n, percent, last), "a bigint, b bigint")
-        similar = work.keep(similar, f"{name}-links")
-        work.drop(*[f"{name}-{part}" for part in ("pairs", "wanted", "ids", "texts")])
-        return similar
-
-    found = rows.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    apart, apart_name = shared.withColumn("component", F.col("key")), "shared"
-    for turn in range(STAR_ROUNDS + 1):
-        if turn:
-            grouped = connected_components(found, work, f"star-{turn}").withColumnRenamed("node", "key")
-            # Groups only grow, so n-grams that one group holds alone need no further look.
-            placed = apart.drop("component").join(grouped, "key", "left").withColumn("component", F.coalesce("component", "key"))
-            placed = work.keep(placed, f"placed-{turn}")
-            work.drop(apart_name)
-            mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            apart_name = f"apart-{turn}"
-            apart = work.keep(placed.join(mixed.select("gram"), "gram", "left_semi"), apart_name)
-            work.drop(f"placed-{turn}")
-        if turn == STAR_ROUNDS:
-            break
-        # A gram's hub is its first set in an order that changes with the round.
-        order = F.col("key") if turn == 0 else F.xxhash64("key", F.lit(turn))
-        hubs = apart.groupBy("gram").agg(F.min_by(F.struct("key", "size", "place", "component"), order).alias("hub"))
-        to_hub = apart.join(hubs, "gram").where("component != hub.component").select(
-            F.col("hub.key").alias("a"), F.col("key").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"),
-            F.col("hub.place").alias("place_a"), F.col("place").alias("place_b"))
-        # Where a common n-gram stands bounds what the sets share before it and after it.
-        to_hub = to_hub.where(_reaches(percent, "least(place_a, place_b)", "size_a - place_a", "size_b - place_b")).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
-        best = possible(to_hub).groupBy("b").agg(F.max(F.struct("common", "a")).alias("best"))
-        found = work.keep(found.union(links(best.select(F.col("best.a").alias("a"), "b"), f"star-{turn}")), f"found-{turn}")
-
-    one, two = (apart.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "component")]) for side in "ab")
-    # The first n-gram that two similar sets share leaves enough of both behind it. Later ones need not form the pair again.
-    meet = one.join(two, "gram").where("key_a < key_b and component_a != component_b").where(
-        _reaches(percent, "0", "size_a - place_a", "size_b - place_b"))
-    meet = meet.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").agg(
-        F.count("*").alias("common"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
-    meet = meet.where(_reaches(percent, "common", "size_a - last_a - 1", "size_b - last_b - 1"))
-    rest = links(possible(meet).select("a", "b"), "rest")
-    work.drop(apart_name, "sketches")
-
-    groups = connected_components(found.union(rest), work, "all").withColumnRenamed("node", "key")
-    smallest = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("low"))
-    smallest = work.keep(smallest.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")), "smallest")
-    ids = smallest.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = work.keep(smallest.join(ids, "component").select("key", "component_id"), "named")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return rows.join(broadcast_if_small(named, 48), "key", "left").select(
-        "doc_id", F.col("n_shingles").cast("bigint").alias("n_shingles"), F.coalesce(own, F.col("doc_id")).alias("component_id"))
+    sets = described.where("gram is null and n_shingles > 0").groupBy("key").agg(
+        F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+
+    def confirm(pairs: DataFrame, name: str) -> DataFrame:
+        both = texts_of_pairs(pairs, rows, docs, id_col, text_col, name, work)
+        found = work.keep(both.mapInArrow(_decide(n, percent, last), "a bigint, b bigint"), f"{name}-links")
+        work.drop(f"{name}-pairs", f"{name}-ids", f"{name}-texts")
+        return found
+
+    members = shared.select(F.col("gram").alias("bucket"), "key").distinct()
+    return grouped_rows(rows, link_sets(members, sets, percent, confirm, work), work)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

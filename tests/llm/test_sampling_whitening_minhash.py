@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from supportlens.llm import importance_sampling, minhash_dedup, whitening
+from supportlens.llm import bucket_links, importance_sampling, minhash_dedup, ngram_join, whitening
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -143,9 +143,9 @@ def near_copies():
     return rows
 
 
-@pytest.mark.parametrize("cell_rows", [minhash_dedup.CELL_ROWS, 25])
+@pytest.mark.parametrize("cell_rows", [bucket_links.CELL_ROWS, 25])
 def test_minhash_groups_match_brute_force(spark, monkeypatch, cell_rows):
-    monkeypatch.setattr(minhash_dedup, "CELL_ROWS", cell_rows)  # 25 cuts the crowded buckets into blocks
+    monkeypatch.setattr(bucket_links, "CELL_ROWS", cell_rows)  # 25 cuts the crowded buckets into blocks
     rows = near_copies()
     frame = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("key", F.lit(0)).withColumn("bucket", F.lit("x")).repartition(3)
     out = minhash_dedup.near_duplicates(frame, n=3, percent=85).collect()
@@ -153,6 +153,14 @@ def test_minhash_groups_match_brute_force(spark, monkeypatch, cell_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
+def test_prefix_tree_join_links_a_crowded_passage_like_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "CELL_ROWS", 25)
+    rows = near_copies()
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("key", F.lit(0)).withColumn("gram", F.lit("x")).repartition(3)
+    out = ngram_join.similarity_groups(frame, n=4, percent=85).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in out) == groups_by_brute_force(rows, 4, 85)
+
+
 def test_minhash_without_rows_or_words(spark):
     frame = spark.createDataFrame([(1, None), (2, " ")], "doc_id bigint, text string")
     assert sorted(tuple(r) for r in minhash_dedup.near_duplicates(frame).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
@@ -168,6 +176,6 @@ def test_sketches_never_rule_out_similar_sets():
             changed = int(size * rng.uniform(0, 0.08))
             a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:size - changed], pool[size:size + changed]]))
             common = size - changed
-            odd = int(np.bitwise_count(minhash_dedup.odd_sketch(a) ^ minhash_dedup.odd_sketch(b)).sum())
+            odd = int(np.bitwise_count(bucket_links.odd_sketch(a) ^ bucket_links.odd_sketch(b)).sum())
             if 100 * common >= 85 * (2 * size - common):
-                assert odd <= minhash_dedup.most_differences(np.array([size]), np.array([size]), 85)[0]
+                assert odd <= bucket_links.most_differences(np.array([size]), np.array([size]), 85)[0]
