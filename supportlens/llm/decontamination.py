@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from supportlens.llm.shared import Workspace, fresh_name
 from supportlens.llm.words import ALPHANUMERIC, split_words, text_slices
 
+#: Texts are searched in slices of this many bytes; the suffix array and its helpers take about fifteen times as much.
+SLICE_BYTES = 1 << 20
 #: Benchmark text is sent to the executors in blocks of about this many characters.
 BLOCK_CHARS = 16 << 20
 
@@ -187,7 +189,7 @@ def _matcher(items: Items):
     def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier in batches:
             before, results = earlier.to_pylist(), []
-            for part in text_slices(texts, 8 << 20):
+            for part in text_slices(texts, SLICE_BYTES):
                 results += match_shard(part, before[len(results):len(results) + len(part)], items)
             yield pa.array(results, kind)
 
