@@ -16,36 +16,75 @@ def meeting_time(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(titled, F.col("modified_time")).alias("meeting_time"), titled.isNotNull().alias("from_title"))
 
 
-def _seconds(ts: Column) -> Column:
-    # Seconds since 1970-01-01 of a zone-less wall-clock time, independent of the session zone.
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+_MINUTE = 60_000_000
+# Blocks of 1, 2, 4, ... minutes; the largest is longer than any calendar.
+_LEVELS = 32
+
+
+def _micros(ts: Column) -> Column:
+    # Microseconds since 1970-01-01 of a zone-less wall-clock time, independent of the session zone.
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+
+
+def _first(df: DataFrame, keys: list[str], cap: int) -> DataFrame:
+    """The first ``cap`` events per key; Spark applies the limit in each partition before the shuffle."""
+    order = Window.partitionBy(*keys).orderBy("start_time", "event_id")
+    return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= cap).drop("rank")
+
+
+def _whole_blocks(start: Column, end: Column) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... minutes that make up the minutes from ``start`` to before ``end``."""
+
+    def at(level: Column) -> Column:
+        size = F.pow(F.lit(2.0), level)
+        low, high = F.ceil(start / size), F.floor(end / size)
+        left = F.when((low % 2 != 0) & (low < high), low)
+        right = F.when((high % 2 != 0) & (low + F.abs(low % 2) < high), high - 1)
+        return F.transform(F.array_compact(F.array(left, right)), lambda block: F.struct(level.alias("level"), block.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_LEVELS - 1)), at))
 
 
 def calendar_candidates(times: DataFrame, events: DataFrame, window_minutes: int = 120, cap: int = 10,
                         calendar_id: str = "primary") -> DataFrame:
     """Events overlapping ``[t - w, t + w]`` of each meeting time, the first ``cap`` by start.
 
-    A range join written as an equi-join: time is cut into buckets two windows
-    wide; each meeting is copied into the (at most two) buckets its window
-    touches and each event into the buckets it spans. A pair is kept only in
-    the bucket holding the start of its overlap, so no pair appears twice and no
-    ``distinct`` is needed. The cap is a per-meeting window limit, which Spark
-    applies partially before the shuffle.
+    No list of all pairs is made. Such an event either runs when the window
+    opens or starts inside it. The minutes that an event runs through are cut
+    into a few aligned blocks, however long it is, and each block keeps its first
+    ``cap`` events: a meeting looks up the blocks around its window's opening.
+    Of the events that start at the same time also only the first ``cap`` can
+    count. So a meeting meets a bounded number of events, in busy hours too.
     """
-    w = int(window_minutes) * 60
-    width = 2 * w if w > 0 else 3600
+    reach = F.make_dt_interval(mins=F.lit(int(window_minutes)))
+    width = max(2 * int(window_minutes), 60) * _MINUTE
     live = events.where((F.col("calendar_id") == calendar_id) & (F.col("status") != "cancelled")).select(
         "event_id", "start_time", F.coalesce("end_time", "start_time").alias("_end"))
-    ev = live.withColumn("_s", _seconds(F.col("start_time"))).withColumn("_e", _seconds(F.col("_end"))).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col("_s") / width), F.floor(F.greatest(F.col("_e"), F.col("_s")) / width))))
-    mt = times.select("doc_id", "meeting_time").withColumn("_t", _seconds(F.col("meeting_time"))).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor((F.col("_t") - w) / width), F.floor((F.col("_t") + w) / width))))
-    reach = F.make_dt_interval(secs=F.lit(w))  # whole seconds only pick the bucket
-    pairs = mt.join(ev, "_bucket").where(
-        (F.col("start_time") < F.col("meeting_time") + reach) & (F.col("_end") > F.col("meeting_time") - reach)
-        & (F.col("_bucket") == F.floor(F.greatest(F.col("_t") - w, F.col("_s")) / width)))
+    live = live.withColumn("_s", _micros(F.col("start_time")) / _MINUTE).withColumn("_e", _micros(F.col("_end")) / _MINUTE)
+    meetings = times.select("doc_id", (F.col("meeting_time") - reach).alias("_opens"), (F.col("meeting_time") + reach).alias("_closes"))
+    minute = F.floor(_micros(F.col("_opens")) / _MINUTE)
+
+    running = live.select("event_id", "start_time", F.explode(_whole_blocks(F.ceil("_s"), F.floor("_e"))).alias("_at"))
+    running = _first(running.select("event_id", "start_time", "_at.level", "_at.block"), ["level", "block"], cap)
+    around = F.transform(F.sequence(F.lit(0), F.lit(_LEVELS - 1)), lambda level: F.struct(level.alias("level"), F.floor(minute / F.pow(F.lit(2.0), level)).alias("block")))
+    through = meetings.withColumn("_at", F.explode(around)).select("doc_id", "_opens", "_closes", "_at.level", "_at.block").join(running, ["level", "block"])
+
+    # Events that begin or end within the minute in which the window opens.
+    edges = F.array_distinct(F.array_compact(F.array(*[F.when(F.col(c) != F.floor(c), F.floor(c)) for c in ("_s", "_e")])))
+    partly = live.withColumn("_minute", F.explode(edges)).join(meetings.withColumn("_minute", minute), "_minute").where(
+        (F.col("start_time") <= F.col("_opens")) & (F.col("_end") > F.col("_opens")))
+
+    # An end before the start is a mistake in the calendar, but still an end.
+    begun = live.withColumn("_early_end", F.when(F.col("_end") < F.col("start_time"), F.col("_end"))).withColumn(
+        "_bucket", F.floor(_micros(F.col("start_time")) / width))
+    begun = _first(begun, ["_bucket", "start_time", "_early_end"], cap)
+    buckets = F.sequence(F.floor(_micros(F.col("_opens")) / width), F.floor(_micros(F.col("_closes")) / width))
+    inside = meetings.withColumn("_bucket", F.explode(buckets)).join(begun, "_bucket").where(
+        (F.col("start_time") > F.col("_opens")) & F.coalesce(F.col("_early_end") > F.col("_opens"), F.lit(True)))
+
+    pairs = [df.where(F.col("start_time") < F.col("_closes")).select("doc_id", "event_id", "start_time") for df in (through, partly, inside)]
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("start_time", "event_id"))
-    return pairs.select("doc_id", "event_id", "start_time").withColumn("rank", rank).where(F.col("rank") <= cap).select(
+    return pairs[0].union(pairs[1]).union(pairs[2]).withColumn("rank", rank).where(F.col("rank") <= cap).select(
         "doc_id", F.col("rank").cast("int").alias("rank"), "event_id", "start_time")
 
 

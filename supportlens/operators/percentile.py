@@ -56,14 +56,20 @@ def attach_speed_percentile(df: DataFrame, population: DataFrame | None, seconds
                             out: str = "speed_percentile_score", counts: DataFrame | None = None) -> DataFrame:
     """Add the exact speed percentile of each row's duration, ranked over ``population``.
 
-    The join is on the duration against the per-duration table, whose size is
-    the number of distinct durations; adaptive execution broadcasts it when it
-    is measured small and splits a hot duration otherwise. Instead of the
-    population, ``counts`` (``_v, _cnt``) may be given, e.g. summed from
-    per-batch duration counts kept by a stream.
+    Scores have one decimal, so at most 1,001 ranges of durations share one. The
+    ranges are a scalar subquery and each row finds its own by bisection, so
+    the rows are neither shuffled nor joined. Instead of the population,
+    ``counts`` (``_v, _cnt``) may be given, e.g. summed from per-batch duration
+    counts kept by a stream. A duration that the population lacks has the score
+    of the next shorter one.
     """
-    cdf = duration_cdf(population, seconds_col, counts).select(F.col("_v").alias(seconds_col), percentile_score("_le", "_n").alias(out))
-    return df.join(cdf, seconds_col, "left")
+    scores = duration_cdf(population, seconds_col, counts).groupBy(percentile_score("_le", "_n").alias("score")).agg(F.min("_v").alias("least"))
+    ranges = scores.agg(F.array_sort(F.collect_list(F.struct("least", "score")))).scalar()
+    v = F.col(seconds_col)
+    steps = F.lit([1 << k for k in reversed(range(10))])  # their sum is the last of up to 1,024 places
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_ranges", at + step)["least"] <= v, at + step).otherwise(at))
+    found = F.get("_ranges", place)
+    return df.withColumn("_ranges", ranges).withColumn(out, F.when(found["least"] <= v, found["score"])).drop("_ranges")
 
 
 def speed_percentile(secs: DataFrame) -> DataFrame:
