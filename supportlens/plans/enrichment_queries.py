@@ -107,6 +107,11 @@ def assemble_enriched(spark: SparkSession, root: str) -> DataFrame:
     return _batch(spark, root)
 
 
+def merged_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table with the newest run merged in."""
+    return en.upsert_results(labels(spark, root), _batch(spark, root))
+
+
 def upsert_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The enriched table with the newest run merged in, written as a new version and read back.
 
@@ -115,7 +120,7 @@ def upsert_results(spark: SparkSession, root: str, folder: str | None = None) ->
     the new one is committed.
     """
     from supportlens.sources.versioned import read_latest, write_version
-    merged = en.upsert_results(labels(spark, root), _batch(spark, root))
+    merged = merged_labels(spark, root)
     folder = folder or scratch_folder(spark, "enriched")
     write_version(merged, folder)
     return read_latest(spark, folder, merged.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from supportlens.plans import account_queries as aq
 from supportlens.plans import enrichment_jobs as ej
 from supportlens.plans import enrichment_queries as eq
 from supportlens.plans import dashboard as db
@@ -45,6 +46,10 @@ QUERIES = {
     "speed_ranking": rq.speed_ranking,
     "feature_requests": rq.feature_requests,
     "company_meeting_coverage": rq.company_meeting_coverage,
+    "product_issues": aq.product_issues,
+    "feature_request_groups": aq.feature_request_groups,
+    "customer_meeting_briefs": aq.customer_meeting_briefs,
+    "follow_up_delivery_status": aq.follow_up_delivery_status,
     "pending_tickets": eq.pending_tickets,
     "limit_pending": eq.limit_pending,
     "enrichment_backlog": eq.enrichment_backlog,

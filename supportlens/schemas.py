@@ -38,6 +38,8 @@ TICKET_LABELS = struct_of(("ticket_id", S), ("labeled_at", TS), *[(c, S) for c i
 REPLY_LOG = struct_of(("reply_id", L), ("ticket_id", S), ("attempt", I), ("requested_at", TS), ("reply", S), ("error", S))
 DRAFT_REPLY_LOG = struct_of(("reply_id", L), ("doc_id", S), ("attempt", I), ("requested_at", TS), ("reply", S), ("error", S))
 
+DELIVERY_LOG = struct_of(
+    ("delivery_id", L), ("call_id", S), ("draft_id", S), ("status", S), ("reported_at", TS), ("delivered_at", TS), ("error", S))
 MEETING_DOCS = struct_of(("doc_id", S), ("name", S), ("mime_type", S), ("modified_time", TS), ("text", S))
 
 ENTRY_POINT = struct_of(("entry_point_type", S), ("uri", S))
@@ -75,4 +77,5 @@ TABLES = {
     "calendar_events": CALENDAR_EVENTS,
     "contacts": CONTACTS,
     "meeting_log": MEETING_LOG,
+    "delivery_log": DELIVERY_LOG,
 }
