@@ -49,6 +49,8 @@ TEXT_DIGIT_TURN = 0.1
 REJECTED = 3.0
 #: P-values are counted in steps of a tenth of a power of ten, down to 1e-40.
 STEPS = 400
+#: Matches whose places are counted together.
+BLOCK = 256
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
@@ -68,8 +70,21 @@ def spans_of(text: Column, kind: Kind) -> Column:
         spans = F.when(F.length(match["tested"]) >= kind.least, F.concat(done["spans"], span)).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    # The text after the last match has no match beside it and adds a null end, which nothing reads.
-    spans = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    def follow(done: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + part["at"]).alias("at"), F.concat(done["spans"], F.array(moved)).alias("spans"))
+
+    def placed(matches: Column) -> Column:
+        # Appending copies a list, so places are counted from the start of a block first and the blocks are then put in a row.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK).cast("int")), lambda number: F.aggregate(
+            F.slice(matches, number * BLOCK + 1, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add))
+        no_blocks = F.array().cast("array<array<struct<start:int,end:int,value:string>>>")
+        return F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), no_blocks.alias("spans")), follow, lambda done: done["spans"]))
+
+    # The text after the last match has no match beside it and adds a null end, which nothing reads. One element, so that
+    # the text is searched once for all blocks.
+    spans = F.element_at(F.transform(F.array(matches), placed), 1)
     return F.when(text.rlike(kind.pattern), spans).otherwise(none)
 
 
