@@ -11,6 +11,8 @@ from supportlens.operators.positions import small_position, with_position
 from supportlens.operators.reports import SPEED_AVERAGE, SPEED_FAST
 
 API_ERROR = "API_ERROR"
+#: A longer head of the pending tickets is numbered by many tasks.
+ONE_TASK_ROWS = 100_000
 
 
 def finished_expr() -> Column:
@@ -34,8 +36,9 @@ def pending_order() -> list[Column]:
 def limit_pending(pending: DataFrame, n: int | None = None) -> DataFrame:
     """The first ``n`` pending tickets by numeric ticket id (all for None, none for 0)."""
     order = pending_order()
-    if n is None:
-        return with_position(pending.select("ticket_id"), order)
+    if n is None or n > ONE_TASK_ROWS:
+        ranked = with_position(pending.select("ticket_id"), order)
+        return ranked if n is None else ranked.where(F.col("position") <= n)
     return small_position(pending.select("ticket_id").orderBy(*order).limit(max(int(n), 0)), order).withColumn(
         "position", F.col("position").cast("long"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supportlens import schemas
+from supportlens.operators import enrichment as en
 from supportlens.operators import percentile, rankings, reports
 from supportlens.operators import tickets as tk
 from supportlens.sources.labels import current_labels
@@ -189,3 +190,10 @@ def test_dashboard_panels_agree_with_their_reports(spark, data_dir):
         assert counts[name] == QUERIES[panel](spark, root).count(), panel
     positions = feed.groupBy("panel").agg(F.countDistinct("position").alias("p"), F.count("*").alias("n")).collect()
     assert all(r["p"] == r["n"] for r in positions)
+
+
+def test_long_heads_of_the_pending_tickets_are_the_same(spark, monkeypatch):
+    pending = spark.range(50).selectExpr("cast(id * 7 % 50 as string) as ticket_id")
+    short = sorted(map(tuple, en.limit_pending(pending, 20).collect()))
+    monkeypatch.setattr(en, "ONE_TASK_ROWS", 5)
+    assert sorted(map(tuple, en.limit_pending(pending, 20).collect())) == short and len(short) == 20
