@@ -47,7 +47,8 @@ def without_repeated_lines(docs: DataFrame, into: str, min_chars: int = 20, min_
     work = Workspace(docs.sparkSession, "line-dedup")
     prints = F.transform(_lines(F.col(text_col)), lambda x: _print(x, min_chars))
     lines = docs.select(F.col(id_col).alias("owner"), F.xxhash64(text_col).alias("text"), prints.alias("prints"))
-    lines = lines.select("owner", "text", F.posexplode("prints").alias("at", "p"))
+    # Every text has a line. The outer form keeps Spark from working out all hashes once more to look for empty lists.
+    lines = lines.select("owner", "text", F.posexplode_outer("prints").alias("at", "p"))
     lines = work.keep(lines.where("p is not null").select("owner", "text", "at", "p.a", "p.b"), "lines")
     often = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("a", "b")
     shared = work.keep(lines.join(broadcast_if_small(work.keep(often, "often")), ["a", "b"], "left_semi"), "shared")
