@@ -1,53 +1,24 @@
 """Weekly headline counts kept current while label rows arrive as a stream.
 
-Per ticket, Spark's state store keeps the latest label (by ``labeled_at``) and
-what it contributes to the counts. When a later label arrives the state
-operator emits a retraction of the old contribution and the new one; an older
-or repeated row emits nothing. Each micro-batch adds its retractions and
-contributions, per week, as a small delta table under ``batch_id=N``; the weekly
-counts are the sum of all deltas.
+A streaming aggregate keeps each ticket's latest label (by ``labeled_at``) in
+Spark's state store; an older or repeated row leaves it unchanged. Each
+micro-batch writes the flags of the tickets it touched under ``batch_id=N``, and
+a ticket counts with those of its latest batch, so a re-label moves its counts.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from supportlens import schemas
 from supportlens.operators.tickets import feature_flag_expr, ticket_weeks
+from supportlens.sources.labels import latest_per_key
 from supportlens.streaming.common import read_batches, run_available, stream_table, table_glob
 
 _EPOCH = "1970-01-01 00:00:00"
 _FLAGS = ["feature_request", "low_product_quality", "low_experience"]
-_DELTA_SCHEMA = "ticket_id string, sign int, feature_request boolean, low_product_quality boolean, low_experience boolean"
-_STATE_SCHEMA = "at long, feature_request boolean, low_product_quality boolean, low_experience boolean"
-WEEKLY_DELTAS = schemas.struct_of(("week", schemas.D), ("total_tickets", schemas.L), ("feature_requests", schemas.L),
-                                ("low_product_quality", schemas.L), ("low_experience", schemas.L))
-
-
-def latest_label_deltas(key, batches, state):
-    """State update per ticket: keep the latest label; emit -old/+new when it changes."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["at"].idxmax()]
-            if best is None or row["at"] > best["at"]:
-                best = row
-    out = []
-    if best is not None:
-        new = (int(best["at"]), bool(best["feature_request"]), bool(best["low_product_quality"]), bool(best["low_experience"]))
-        if state.exists:
-            old = state.get
-            if new[0] > old[0]:
-                out.append((key[0], -1, old[1], old[2], old[3]))
-                out.append((key[0], 1, new[1], new[2], new[3]))
-                state.update(new)
-        else:
-            out.append((key[0], 1, new[1], new[2], new[3]))
-            state.update(new)
-    yield pd.DataFrame(out, columns=["ticket_id", "sign", *_FLAGS])
+TICKET_FLAGS = schemas.struct_of(("ticket_id", schemas.S), *[(flag, schemas.T.BooleanType()) for flag in _FLAGS])
 
 
 def label_flags(labels: DataFrame) -> DataFrame:
@@ -58,34 +29,26 @@ def label_flags(labels: DataFrame) -> DataFrame:
         F.coalesce(F.col("client_experience_quality_score") == "Low", F.lit(False)).alias("low_experience"))
 
 
-def weekly_from_deltas(deltas: DataFrame) -> DataFrame:
-    summed = deltas.groupBy("week").agg(*[F.sum(c).cast("long").alias(c) for c in WEEKLY_DELTAS.fieldNames()[1:]])
-    return summed.where(F.col("total_tickets") > 0)
-
-
 def run_weekly_kpis_stream(spark: SparkSession, labels_source: str, ticket_scan: DataFrame, work: str,
                            batch_bytes: int = 1 << 30) -> DataFrame:
     """Consume the label stream at ``labels_source`` to its current end; the weekly counts.
 
-    ``work`` keeps the stream checkpoint and the delta tables; rerunning with
+    ``work`` keeps the stream checkpoint and the tickets' flags; rerunning with
     the same ``work`` continues where the last run stopped.
     """
-    # The narrow ticket-week table is fixed once per run; each micro-batch joins its few deltas to it.
-    weeks = ticket_weeks(ticket_scan).where(F.col("week").isNotNull()).select("ticket_id", "week").checkpoint(eager=True)
     stream = stream_table(spark, labels_source, schemas.TICKET_LABELS, batch_bytes)
-    deltas = label_flags(stream).groupBy("ticket_id").applyInPandasWithState(
-        latest_label_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    latest = label_flags(stream).groupBy("ticket_id").agg(F.max(F.struct("at", *_FLAGS)).alias("_label"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign")
-        per_week = batch.join(weeks, "ticket_id").groupBy("week").agg(
-            F.sum(sign).cast("long").alias("total_tickets"),
-            *[F.sum(F.when(F.col(c), sign).otherwise(0)).cast("long").alias(n)
-              for c, n in [("feature_request", "feature_requests"), ("low_product_quality", "low_product_quality"), ("low_experience", "low_experience")]])
-        per_week.write.mode("overwrite").parquet(f"{work}/weekly_deltas/batch_id={batch_id}")
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(apply_batch), f"{work}/checkpoint")
-    return weekly_from_deltas(read_batches(spark, f"{work}/weekly_deltas", WEEKLY_DELTAS))
+        flags = batch.select("ticket_id", *[F.col(f"_label.{c}").alias(c) for c in _FLAGS])
+        flags.write.mode("overwrite").parquet(f"{work}/ticket_flags/batch_id={batch_id}")
+
+    run_available(latest.writeStream.outputMode("update").foreachBatch(apply_batch), f"{work}/checkpoint")
+    current = latest_per_key(read_batches(spark, f"{work}/ticket_flags", TICKET_FLAGS), "ticket_id", ["batch_id"], _FLAGS)
+    weeks = ticket_weeks(ticket_scan).where(F.col("week").isNotNull()).select("ticket_id", "week")
+    return current.join(weeks, "ticket_id").groupBy("week").agg(
+        F.count(F.lit(1)).alias("total_tickets"), F.count_if("feature_request").alias("feature_requests"),
+        F.count_if("low_product_quality").alias("low_product_quality"), F.count_if("low_experience").alias("low_experience"))
 
 
 def weekly_kpis_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

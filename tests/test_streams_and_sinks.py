@@ -289,3 +289,16 @@ def test_refresh_reports_its_counts(spark, data_dir, scratch):
     counts = spark.read.parquet(f"{store}/refresh_counts").first()
     assert counts["docs_processed"] == rows and counts["docs_new"] - counts["docs_failed"] == rows
     assert counts["meetings_logged"] == read_table(spark, root, "meeting_log").count()
+
+
+def test_labels_that_arrive_before_their_ticket_count_once_it_is_exported(spark, scratch):
+    # Tickets and labels made up for the test.
+    tickets = spark.createDataFrame([("1", "01/01/2024 10:00"), ("2", "02/01/2024 10:00")], "ticket_id string, created string")
+    label = {c: None for c in schemas.TICKET_LABELS.names} | {"labeled_at": dt.datetime(2024, 1, 5)}
+    landing = f"{scratch}/landing"
+    shutil.os.makedirs(landing)
+    _land(spark.createDataFrame([label | {"ticket_id": t} for t in "12"], schemas.TICKET_LABELS), landing, "a")
+    early = wks.run_weekly_kpis_stream(spark, landing, tickets.where("ticket_id = '1'"), f"{scratch}/work")
+    assert [r["total_tickets"] for r in early.collect()] == [1]
+    later = wks.run_weekly_kpis_stream(spark, landing, tickets, f"{scratch}/work")
+    assert [r["total_tickets"] for r in later.collect()] == [2]
