@@ -302,3 +302,25 @@ def test_labels_that_arrive_before_their_ticket_count_once_it_is_exported(spark,
     assert [r["total_tickets"] for r in early.collect()] == [1]
     later = wks.run_weekly_kpis_stream(spark, landing, tickets, f"{scratch}/work")
     assert [r["total_tickets"] for r in later.collect()] == [2]
+
+
+def test_a_batch_stopped_between_waves_keeps_its_calls(spark, scratch, monkeypatch):
+    # Tickets made up for the test.
+    rows = [{c: None for c in schemas.TICKETS.names} | {"ticket_id": str(i), "ticket_name": "t", "transcript": "Customer: thanks", "ttc": "1:00:00"} for i in range(60)]
+    scan_ = spark.createDataFrame(rows, schemas.TICKETS)
+    none = spark.createDataFrame([], schemas.TICKET_LABELS)
+    job = ie.IncrementalEnrichment(spark, f"{scratch}/work", none, None, keyword_ticket_model, backoff=0.0, concurrency=1)
+    waves = ie.call_in_waves
+
+    def stopped(*args, **settings):
+        yield next(waves(*args, **settings))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ie, "call_in_waves", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        job.label(scan_, scan_.select("ticket_id"), "0")
+    stored = spark.read.parquet(f"{scratch}/work/replies").count()
+    assert 0 < stored < 60
+    monkeypatch.setattr(ie, "call_in_waves", waves)
+    job.label(scan_, scan_.select("ticket_id"), "0")
+    assert spark.read.parquet(f"{scratch}/work/replies").count() == 60 == job.labels().count()
