@@ -40,7 +40,9 @@ class IncrementalMeetings:
                          check_log=False)
 
     def retry_unlogged(self) -> None:
-        self.follow_up(self.landed())
+        landed = self.landed()
+        if not landed.isEmpty():
+            self.follow_up(landed)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         done = f"{self.work}/done/batch_id={batch_id}"
@@ -57,8 +59,11 @@ class IncrementalMeetings:
 
 
 def run_incremental_meetings(spark: SparkSession, docs_source: str, job: IncrementalMeetings,
-                             batch_bytes: int = 16 << 20) -> DataFrame:
-    """Retry unlogged landed documents, then consume the document stream; all log rows this job added."""
+                             batch_bytes: int = 1 << 30) -> DataFrame:
+    """Retry unlogged landed documents, then consume the document stream; all log rows this job added.
+
+    Each micro-batch reads the whole calendar, contacts and log, so small ones would mostly repeat that.
+    """
     job.retry_unlogged()
     stream = stream_table(spark, docs_source, schemas.MEETING_DOCS, batch_bytes)
     run_available(stream.writeStream.foreachBatch(job.apply_batch), f"{job.work}/checkpoint")

@@ -324,3 +324,11 @@ def test_a_batch_stopped_between_waves_keeps_its_calls(spark, scratch, monkeypat
     monkeypatch.setattr(ie, "call_in_waves", waves)
     job.label(scan_, scan_.select("ticket_id"), "0")
     assert spark.read.parquet(f"{scratch}/work/replies").count() == 60 == job.labels().count()
+
+
+def test_first_meeting_run_has_nothing_to_retry(spark, scratch, monkeypatch):
+    job = im.IncrementalMeetings(spark, f"{scratch}/work", None, None, None, None)
+    followed = []
+    monkeypatch.setattr(job, "follow_up", followed.append)
+    job.retry_unlogged()
+    assert followed == []
