@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from supportlens import schemas
+from supportlens.functions.durations import ttc_seconds_expr
 from supportlens.operators import calendar as cal
 from supportlens.operators import percentile
 
@@ -92,3 +93,9 @@ def test_positions_follow_the_total_order_across_partitions(spark):
     assert sorted(r["position"] for r in ranked.select("position").collect()) == list(range(1, 5001))
     empty = with_position(df.where(F.col("id") < 0), [F.col("id")])
     assert empty.count() == 0
+
+
+def test_durations_are_parsed_once_per_use(spark):
+    """The optimizer copies the expression, so its size multiplies."""
+    plan = spark.range(1).select(ttc_seconds_expr(F.lit("1:02:03")).alias("s"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace") == 1 and plan.count("split(") == 1
