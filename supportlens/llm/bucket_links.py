@@ -4,24 +4,28 @@ Odd sketches tell who is worth a closer look: a bitmap holds, for each of its
 places, whether an odd number of a set's samples fell on it, so the bits in
 which two bitmaps differ count the samples that only one set has.
 
-Links are wanted only as far as they connect groups. So the members of a bucket
-are first compared with one of them, then only those left over with all others,
-and each brings forward its best partner instead of all it has. What passes is
-confirmed on the whole texts by the operator at hand.
+Links are wanted only as far as they connect groups. So each member of a bucket
+first brings forward one partner: the bucket's first member, or its best other one.
+What passes is confirmed on the whole texts by the operator at hand. Sketches can
+still allow links between the groups that this gives, and a bucket of two such groups
+has as many of them as the product of their sizes. So each bucket only tells which
+members hang together by them. Every such cluster is then put together once, with its
+texts, and gives just the links that connect its groups.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.llm.components import connected_components
 from supportlens.llm.shared import Workspace, broadcast_if_small
+from supportlens.llm.words import shingle_sets, text_slices
 
 #: The smallest hashes of a set are its samples; shorter texts are sampled whole.
 SAMPLES = 512
@@ -30,8 +34,13 @@ SKETCH_BITS = 1024
 DEVIATIONS = 5
 #: A task compares about so many rows at a time. Larger buckets are cut into blocks, and each two blocks meet once.
 CELL_ROWS = 20_000
-#: First with one member of each bucket, then each with its best partner, then whatever is still possible.
-TURNS = 3
+#: A task compares texts of about so many bytes. Larger clusters are cut into blocks as well.
+CELL_BYTES = 32 << 20
+#: Candidates for a link are looked at nearest first, so many at a time; each further lot is four times as large.
+FIRST_LOT = 8
+
+#: Which of some sets are similar to the first one.
+Matcher = Callable[[np.ndarray, list[np.ndarray]], np.ndarray]
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -60,33 +69,59 @@ def most_differences(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np
     return np.where(needed <= np.minimum(size_a, size_b), most, -1)
 
 
-def bucket_partners(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray, percent: int, every: bool) -> np.ndarray:
-    """Pairs of members of one bucket, from different groups, whose sketches allow similarity.
+def _possible(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some members at a time: their numbers, the bits in which they differ from each member, and whether that allows similarity.
 
-    Members of the bucket's largest group look for no partner of their own.
-    Each other member gets its best partner, or with ``every`` all of them.
+    Only members of different groups count, and those of the largest group look for no partner of their own.
     """
-    names, index, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    _, index, counts = np.unique(groups, return_inverse=True, return_counts=True)
     looking = np.flatnonzero(index != np.argmax(counts))
     step = max(1, (1 << 20) // (len(sizes) * sketches.shape[1]))
-    found = [np.zeros((0, 2), np.int64)]
     for at in range(0, len(looking), step):
         rows = looking[at:at + step]
         odd = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
-        fits = (odd <= most_differences(sizes[rows, None], sizes[None], percent)) & (groups[rows, None] != groups[None])
-        if every:
-            a, b = np.nonzero(fits)
-            found.append(np.stack([rows[a], b], axis=1))
-        else:
-            distance = np.where(fits, odd / (sizes[rows, None] + sizes[None]), np.inf)
-            best = np.argmin(distance, axis=1)
-            good = np.isfinite(distance[np.arange(len(rows)), best])
-            found.append(np.stack([rows[good], best[good]], axis=1))
+        yield rows, odd, (odd <= most_differences(sizes[rows, None], sizes[None], percent)) & (groups[rows, None] != groups[None])
+
+
+def best_partners(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of each member of a bucket and its best partner from another group, if sketches allow any."""
+    found = [np.zeros((0, 2), np.int64)]
+    for rows, odd, fits in _possible(sizes, sketches, groups, percent):
+        distance = np.where(fits, odd / (sizes[rows, None] + sizes[None]), np.inf)
+        best = np.argmin(distance, axis=1)
+        good = np.isfinite(distance[np.arange(len(rows)), best])
+        found.append(np.stack([rows[good], best[good]], axis=1))
     return np.concatenate(found)
 
 
-def _meet(percent: int, turn: int):
-    """From rows (bucket, key, size, sketch, group) of many buckets: who (a) should be compared with whom (b), the best by ``rank``."""
+def connecting_pairs(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray, percent: int,
+                     sets: list[np.ndarray] | None = None, similar: Matcher | None = None) -> np.ndarray:
+    """The fewest pairs that connect what all links between members of different groups would connect.
+
+    With ``sets`` and ``similar`` links are the similar pairs, and the groups are connected to begin with.
+    Without them links are all pairs that sketches allow, and no member is connected to begin with.
+    """
+    parts = np.arange(len(sizes)) if similar is None else np.unique(groups, return_inverse=True)[1]
+    found = []
+    for rows, odd, fits in _possible(sizes, sketches, groups, percent):
+        for at in np.flatnonzero(fits.any(axis=1)):
+            row, others = rows[at], np.flatnonzero(fits[at])
+            others, lot = others[np.argsort(odd[at, others], kind="stable")], FIRST_LOT
+            while len(others := others[parts[others] != parts[row]]):
+                linked = others if similar is None else others[:lot][similar(sets[row], [sets[i] for i in others[:lot]])]
+                joined, first = np.unique(parts[linked], return_index=True)
+                found += [(row, other) for other in linked[first]]
+                parts[np.isin(parts, joined)] = parts[row]
+                others, lot = others[lot:], 4 * lot
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def _meet(percent: int, first: bool):
+    """From rows (bucket, key, size, sketch, group) of many buckets pairs (a, b), no more than two for each row.
+
+    In the ``first`` turn they say who should be compared with whom, the best by ``rank``. Later they connect
+    the members between whose groups links are possible.
+    """
 
     def meet(table: pa.Table) -> pa.Table:
         order = np.lexsort([table["key"].to_numpy(), table["bucket"].to_numpy()])
@@ -100,29 +135,61 @@ def _meet(percent: int, turn: int):
         hub, length = np.repeat(starts, ends - starts), np.repeat(ends - starts, ends - starts)
         odd = np.bitwise_count(sketches ^ sketches[hub]).sum(axis=1, dtype=np.int64)
         near = odd <= most_differences(sizes, sizes[hub], percent)
-        linked = np.flatnonzero(near & (group != group[hub]) & ((length == 2) | (turn == 0)))
+        linked = np.flatnonzero(near & (group != group[hub]) & ((length == 2) | first))
         pairs = [np.stack([linked, hub[linked]], axis=1)]
-        n_hubs = len(linked) if turn == 0 else 0
         open_runs = ends - starts > 2
-        if turn == 0:
+        if first:
             group = np.where(near, key[hub], key)
             open_runs &= np.logical_or.reduceat(~near, starts)
+        partners = best_partners if first else connecting_pairs
         for lo, hi in zip(starts[open_runs], ends[open_runs]):
-            pairs.append(bucket_partners(sizes[lo:hi], sketches[lo:hi], group[lo:hi], percent, turn == TURNS - 1) + lo)
+            pairs.append(partners(sizes[lo:hi], sketches[lo:hi], group[lo:hi], percent) + lo)
         a, b = np.concatenate(pairs).T
         odd = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
-        rank = np.where(np.arange(len(a)) < n_hubs, 0.0, 1 + odd / (sizes[a] + sizes[b]))
+        rank = np.where(np.arange(len(a)) < len(linked), 0.0, 1 + odd / (sizes[a] + sizes[b]))
         return pa.table({"a": key[a], "b": key[b], "rank": rank})
 
     return meet
 
 
-def link_sets(members: DataFrame, sets: DataFrame, percent: int, confirm: Callable[[DataFrame, str], DataFrame],
-              work: Workspace) -> DataFrame:
+def _connect(n: int, percent: int, arrange: Callable[[np.ndarray], np.ndarray], similar: Matcher):
+    """Links (a, b) that connect the groups of one cluster, from its rows (key, group, text)."""
+
+    def connect(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys, groups, found = table["key"].to_numpy(), table["group"].to_numpy(), {}
+        texts = pa.concat_arrays(table["text"].chunks)
+        sets = [s for part in text_slices(texts) if len(part) for s in shingle_sets(part, n)]
+        for i, grams in enumerate(sets):
+            if set_key(grams) == keys[i]:  # ids that repeat with other texts bring those along
+                found[keys[i]] = i
+        rows = np.array(list(found.values()), np.int64)
+        if len(rows) < 2:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        sizes = np.array([len(sets[i]) for i in rows], np.int64)
+        sketches = np.stack([odd_sketch(sets[i]) for i in rows])
+        a, b = connecting_pairs(sizes, sketches, groups[rows], percent, [arrange(sets[i]) for i in rows], similar).T
+        return pa.table({"a": keys[rows[a]], "b": keys[rows[b]]})
+
+    return connect
+
+
+def _in_blocks(rows: DataFrame, name: str, blocks: Column) -> DataFrame:
+    """``rows`` with the groups ``name`` cut into so many ``blocks``, each two of which meet in a group of their own."""
+    own = F.pmod(F.xxhash64("key"), blocks)
+    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    return dealt.withColumn(name, F.when(blocks <= 1, F.col(name)).otherwise(
+        F.xxhash64(name, F.least(own, "other"), F.greatest(own, "other"))))
+
+
+def link_sets(members: DataFrame, sets: DataFrame, n: int, percent: int, confirm: Callable[[DataFrame], DataFrame],
+              texts_of: Callable[[DataFrame, str], DataFrame], similar: Matcher, work: Workspace,
+              arrange: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
     """Links (a, b) that connect all similar sets that share a bucket.
 
     ``members`` has distinct rows (bucket, key), ``sets`` each key's ``size`` and
-    ``sketch``. ``confirm(pairs, name)`` returns the similar ones among distinct pairs of keys.
+    ``sketch``. ``confirm(pairs)`` returns the similar ones among distinct pairs of keys,
+    ``texts_of(keys, name)`` their texts, and ``similar`` decides on sets that were put in order by ``arrange``.
     """
     # Near copies meet in many buckets with the same members. One of those is enough.
     content = F.sum(F.xxhash64("key").cast("decimal(38,0)"))
@@ -131,43 +198,47 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int, confirm: Callab
     needed = work.keep(needed, "needed")
     members = work.keep(members.join(broadcast_if_small(needed, 24), "bucket").join(sets, "key"), "sketched")
 
-    found = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    apart = members.withColumn("group", F.col("key"))
-    for turn in range(TURNS):
-        if turn:
-            groups = connected_components(found, work, f"groups-{turn}").withColumnRenamed("node", "key")
-            placed = members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-            placed = work.keep(placed, f"placed-{turn}")
-            mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-            apart = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-        cells = 1 + apart.count() // CELL_ROWS
-        blocks = F.ceil(F.col("n") / CELL_ROWS)
-        own = F.pmod(F.xxhash64("key"), blocks)
-        dealt = apart.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        dealt = dealt.withColumn("bucket", F.when(F.col("n") <= CELL_ROWS, F.col("bucket")).otherwise(
-            F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))))
-        pairs = dealt.groupBy(F.pmod("bucket", F.lit(cells)).alias("cell")).applyInArrow(_meet(percent, turn), "a bigint, b bigint, rank double")
-        if turn < TURNS - 1:
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("rank", "b")).alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = work.keep(found.union(confirm(pairs, f"turn-{turn}")), f"found-{turn}")
-        if turn:
-            work.drop(f"placed-{turn}")
-    work.drop("needed", "sketched")
-    return found
-
-
-def texts_of_pairs(pairs: DataFrame, rows: DataFrame, docs: DataFrame, id_col: str, text_col: str, name: str, work: Workspace) -> DataFrame:
-    """``pairs`` (a, b) of set keys with a text of each, from a document that ``rows`` (doc_id, key) names.
+    def met(rows: DataFrame, first: bool) -> DataFrame:
+        cells = 1 + rows.count() // CELL_ROWS
+        dealt = _in_blocks(rows, "bucket", F.ceil(F.col("n") / CELL_ROWS))
+        return dealt.groupBy(F.pmod("bucket", F.lit(cells)).alias("cell")).applyInArrow(_meet(percent, first), "a bigint, b bigint, rank double")
+
+    best = met(members.withColumn("group", F.col("key")), True).groupBy("a").agg(F.min_by("b", F.struct("rank", "b")).alias("b"))
+    found = work.keep(confirm(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "found")
+    work.drop("pairs", "pairs-ids", "pairs-texts")
+
+    groups = connected_components(found, work, "groups").withColumnRenamed("node", "key").withColumnRenamed("component", "group")
+    placed = members.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    placed = work.keep(placed, "placed")
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    ties = work.keep(met(placed.join(mixed.select("bucket"), "bucket", "left_semi"), False).select("a", "b").distinct(), "ties")
+    work.drop("needed", "sketched", "placed")
+
+    clusters = connected_components(ties, work, "clusters").select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    texts = texts_of(clusters.select("key"), "clusters").join(clusters, "key").join(groups, "key", "left")
+    texts = work.keep(texts.select("cluster", "key", F.coalesce("group", "key").alias("group"), "text"), "clustered")
+    work.drop("clusters-ids", "clusters-texts")
+    weights = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CELL_BYTES).alias("blocks"))
+    dealt = _in_blocks(texts.join(weights, "cluster"), "cluster", F.greatest("blocks", F.lit(1)))
+    links = dealt.select("cluster", "key", "group", "text").groupBy("cluster").applyInArrow(_connect(n, percent, arrange, similar), "a bigint, b bigint")
+    return work.keep(found.union(links), "links")
+
+
+def texts_of_keys(keys: DataFrame, rows: DataFrame, docs: DataFrame, id_col: str, text_col: str, name: str, work: Workspace) -> DataFrame:
+    """(key, text) for distinct set ``keys``, from a document of each that ``rows`` (doc_id, key) names.
 
     Ids that repeat with other texts bring those along; their keys differ.
     """
-    pairs = work.keep(pairs, f"{name}-pairs")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    ids = work.keep(rows.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("wanted_id")), f"{name}-ids")
+    ids = work.keep(rows.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("wanted_id")), f"{name}-ids")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
         broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
-    texts = work.keep(texts.select("key", "text"), f"{name}-texts")
+    return work.keep(texts.select("key", "text"), f"{name}-texts")
+
+
+def texts_of_pairs(pairs: DataFrame, texts_of: Callable[[DataFrame, str], DataFrame], work: Workspace) -> DataFrame:
+    """``pairs`` (a, b) of set keys with a text of each."""
+    pairs = work.keep(pairs, "pairs")
+    texts = texts_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "pairs")
     both = pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b")

@@ -8,6 +8,7 @@ pairs that are confirmed on the full sets (see :mod:`supportlens.llm.bucket_link
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_pairs
+from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_keys, texts_of_pairs
 from supportlens.llm.shared import Workspace, broadcast_if_small
 from supportlens.llm.words import mix, shingle_sets, text_slices
 
@@ -62,6 +63,12 @@ def _describe(n: int, schema: StructType):
     return describe
 
 
+def similar_sets(probe: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``others`` are similar to ``probe``."""
+    common = np.array([len(np.intersect1d(probe, other, assume_unique=True)) for other in others])
+    return 100 * common >= percent * (len(probe) + np.array([len(other) for other in others]) - common)
+
+
 def _confirm(n: int, percent: int):
     """The similar ones among (a, b, text_a, text_b): set keys and texts that should have these sets."""
 
@@ -76,10 +83,8 @@ def _confirm(n: int, percent: int):
             similar = []
             for i, (one, two) in enumerate(zip(a, b)):
                 # Ids that repeat with other texts bring those along; their keys differ.
-                if one in sets and two in sets:
-                    common = len(np.intersect1d(sets[one], sets[two], assume_unique=True))
-                    if 100 * common >= percent * (len(sets[one]) + len(sets[two]) - common):
-                        similar.append(i)
+                if one in sets and two in sets and similar_sets(sets[one], [sets[two]], percent)[0]:
+                    similar.append(i)
             yield batch.take(pa.array(similar, pa.int64())).select(["a", "b"])
 
     return confirm
@@ -109,11 +114,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     members = work.keep(members.join(broadcast_if_small(shared, 16), "bucket", "left_semi").distinct(), "members")
     sets = described.where("bands is not null").groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        both = texts_of_pairs(pairs, rows, docs, id_col, text_col, name, work)
-        found = work.keep(both.mapInArrow(_confirm(n, percent), "a bigint, b bigint"), f"{name}-links")
-        work.drop(f"{name}-pairs", f"{name}-ids", f"{name}-texts")
-        return found
+    def texts_of(keys: DataFrame, name: str) -> DataFrame:
+        return texts_of_keys(keys, rows, docs, id_col, text_col, name, work)
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return texts_of_pairs(pairs, texts_of, work).mapInArrow(_confirm(n, percent), "a bigint, b bigint")
 
-    result = grouped_rows(rows, link_sets(members, sets, percent, confirm, work), work)
+    links = link_sets(members, sets, n, percent, confirm, texts_of, partial(similar_sets, percent=percent), work)
+    result = grouped_rows(rows, links, work)
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

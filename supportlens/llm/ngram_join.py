@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_pairs
+from supportlens.llm.bucket_links import grouped_rows, link_sets, odd_sketch, set_key, texts_of_keys, texts_of_pairs
 from supportlens.llm.exact_dedup import FINGERPRINT_BITS, repeated_fingerprints
 from supportlens.llm.shared import Workspace, broadcast_if_small, fresh_name
 from supportlens.llm.words import shingle_sets, text_slices
@@ -199,14 +200,15 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     sets = described.where("gram is null and n_shingles > 0").groupBy("key").agg(
         F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        both = texts_of_pairs(pairs, rows, docs, id_col, text_col, name, work)
-        found = work.keep(both.mapInArrow(_decide(n, percent, last), "a bigint, b bigint"), f"{name}-links")
-        work.drop(f"{name}-pairs", f"{name}-ids", f"{name}-texts")
-        return found
+    def texts_of(keys: DataFrame, name: str) -> DataFrame:
+        return texts_of_keys(keys, rows, docs, id_col, text_col, name, work)
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return texts_of_pairs(pairs, texts_of, work).mapInArrow(_decide(n, percent, last), "a bigint, b bigint")
 
     members = shared.select(F.col("gram").alias("bucket"), "key").distinct()
-    return grouped_rows(rows, link_sets(members, sets, percent, confirm, work), work)
+    links = link_sets(members, sets, n, percent, confirm, texts_of, partial(trie_matches, percent=percent), work, partial(_in_order, last=last))
+    return grouped_rows(rows, links, work)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

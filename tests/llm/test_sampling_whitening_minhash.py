@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supportlens.llm import bucket_links, importance_sampling, minhash_dedup, ngram_join, whitening
+from supportlens.llm.words import shingle_sets
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -161,6 +162,38 @@ def test_prefix_tree_join_links_a_crowded_passage_like_brute_force(spark, monkey
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in out) == groups_by_brute_force(rows, 4, 85)
 
 
+def two_families(bridge):
+    """Texts made up for the test: members of a family are similar, those of different ones just miss that, unless a text stands between them."""
+    rng = random.Random(4)
+    base = [f"word{i}" for i in range(700)]
+    moved = [base[i] if i % 34 else f"moved{i}" for i in range(700)]
+    between = [moved[i] if i < 350 else base[i] for i in range(700)]
+    rows = []
+    for i in range(30):
+        text = list((base, moved)[i % 2])
+        text[rng.randrange(len(text))] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    return rows + [(30, " ".join(between))] * bridge
+
+
+@pytest.mark.parametrize("operator, bridge", [(minhash_dedup.near_duplicates, True), (ngram_join.similarity_groups, True), (ngram_join.similarity_groups, False)])
+def test_groups_that_almost_touch_match_brute_force(spark, monkeypatch, operator, bridge):
+    monkeypatch.setattr(bucket_links, "CELL_BYTES", 40_000)  # cuts the cluster of both families into blocks
+    rows = two_families(bridge)
+    out = operator(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), n=3, percent=85).collect()
+    expected = groups_by_brute_force(rows, 3, 85)
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in out) == expected
+    assert len({component for _, _, component in expected}) == (1 if bridge else 2)
+
+
+def test_a_bucket_of_two_groups_gives_no_product_of_their_sizes():
+    sets = [s for _, text in two_families(False) for s in shingle_sets(pa.array([text]), 3)]
+    rows = pa.table({"bucket": [7] * len(sets), "key": range(len(sets)), "size": [len(s) for s in sets],
+                     "sketch": [bucket_links.odd_sketch(s).tobytes() for s in sets], "group": [i % 2 for i in range(len(sets))]})
+    ties = bucket_links._meet(85, False)(rows)
+    assert 0 < len(ties) < len(sets)  # of 225 pairs that sketches allow
+
+
 def test_minhash_without_rows_or_words(spark):
     frame = spark.createDataFrame([(1, None), (2, " ")], "doc_id bigint, text string")
     assert sorted(tuple(r) for r in minhash_dedup.near_duplicates(frame).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
